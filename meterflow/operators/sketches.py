@@ -1,0 +1,74 @@
+"""Bounded-memory summaries: frequent items and exact quantiles from histograms."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counts: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
+    """Misra-Gries reduction: per key, subtract the (k+1)-th largest counter and drop non-positive ones."""
+    counts = counts.sort_values(keys + ["c"], ascending=[True] * len(keys) + [False])
+    pos = counts.groupby(keys, sort=False).cumcount()
+    kth = counts["c"].where(pos == k).groupby([counts[c] for c in keys], sort=False).transform("max")
+    counts = counts.assign(c=counts["c"] - kth.fillna(0).astype("int64"))
+    return counts[counts["c"] > 0]
+
+
+def frequent_items(df: DataFrame, keys: Sequence[str], item: str, k: int, est_as: str = "est",
+                   total_as: str = "n") -> DataFrame:
+    """Misra-Gries frequent items per key with ``k`` counters.
+
+    Each task folds its rows, batch by batch, into at most ``k`` counters per key
+    (``mapInPandas``); the task summaries are then merged with a sum and one more
+    reduction in Spark.  Every estimate is at most the true count and at least the
+    true count minus ``n / (k + 1)``, where ``n`` is the key's row count, which is
+    returned exactly as ``total_as``.
+    """
+    keys = list(keys)
+    schema = T.StructType([*(df.schema[c] for c in keys), df.schema[item],
+                           T.StructField("c", T.LongType()), T.StructField("is_total", T.BooleanType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = None
+        totals = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cnt = pdf.groupby(keys + [item], dropna=False).size().rename("c").reset_index()
+            tot = pdf.groupby(keys, dropna=False).size().rename("c").reset_index()
+            acc = cnt if acc is None else pd.concat([acc, cnt]).groupby(keys + [item], dropna=False)["c"].sum().reset_index()
+            totals = tot if totals is None else pd.concat([totals, tot]).groupby(keys, dropna=False)["c"].sum().reset_index()
+            acc = _prune(acc, keys, k)
+        if acc is None:
+            return
+        acc = acc.assign(is_total=False)
+        totals = totals.assign(**{item: None, "is_total": True})
+        out = pd.concat([acc, totals[keys + [item, "c", "is_total"]]], ignore_index=True)
+        out["c"] = out["c"].astype("int64")
+        yield out[keys + [item, "c", "is_total"]]
+
+    partial = df.select(*keys, item).mapInPandas(summarize, schema)
+    merged = partial.groupBy(*keys, item, "is_total").agg(F.sum("c").alias("c"))
+    totals = merged.where("is_total").select(*keys, F.col("c").alias(total_as))
+    counters = merged.where(~F.col("is_total")).drop("is_total")
+    w = Window.partitionBy(*keys).orderBy(F.col("c").desc())
+    ranked = counters.withColumn("_pos", F.row_number().over(w))
+    kth = F.max(F.when(F.col("_pos") == k + 1, F.col("c"))).over(Window.partitionBy(*keys))
+    reduced = ranked.withColumn(est_as, F.col("c") - F.coalesce(kth, F.lit(0))).where(F.col(est_as) > 0)
+    return reduced.join(totals, keys, "inner").select(*keys, item, est_as, total_as)
+
+
+def histogram_quantiles(hist: DataFrame, keys: Sequence[str], value: str, count: str,
+                        qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact quantiles from a per-key histogram ``(keys, value, count)``: the value at position ceil(q * n)."""
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("_cum", F.sum(count).over(w_run)).withColumn("_n", F.sum(count).over(Window.partitionBy(*keys)))
+    aggs = [F.first("_n").alias("n")]
+    for q, name in zip(qs, names):
+        aggs.append(F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(q)), F.col(value))).alias(name))
+    return cum.groupBy(*keys).agg(*aggs)

@@ -151,14 +151,15 @@ def payment_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_mix(inputs.clean_trips(spark, tables_dir), inputs.payment_types(spark, tables_dir))
 
 
-def tip_ratio_buckets(trips: DataFrame, width: float = 0.05, top: float = 0.5) -> DataFrame:
+def tip_ratio_buckets(trips: DataFrame, per_unit: int = 20, top: float = 0.5) -> DataFrame:
+    """Card trips per month and tip-ratio bucket ``floor(ratio * per_unit) / per_unit``, clipped to [0, top]."""
     card = filter_payment(trips, CARD)
-    ratio = F.try_divide(F.col("tip_amount"), F.col("total_amount") - F.col("tolls_amount"))
-    den_ok = (F.col("total_amount") - F.col("tolls_amount")) > 0
-    raw_bucket = F.floor(ratio / F.lit(width)) * F.lit(width)
-    bucket = F.when(den_ok, F.least(F.greatest(raw_bucket, F.lit(0.0)), F.lit(top)))
+    den = F.col("total_amount") - F.col("tolls_amount")
+    ratio = F.try_divide(F.col("tip_amount"), den)
+    raw_bucket = F.floor(ratio * F.lit(per_unit)).cast("double") / F.lit(float(per_unit))
+    bucket = F.when(den > 0, F.least(F.greatest(raw_bucket, F.lit(0.0)), F.lit(top)))
     return (
-        card.select(month_bucket("dropoff_ts").alias("month_id"), F.round(bucket, 2).alias("bucket"))
+        card.select(month_bucket("dropoff_ts").alias("month_id"), bucket.alias("bucket"))
         .groupBy("month_id", "bucket")
         .agg(F.count(F.lit(1)).alias("trips"))
         .orderBy("month_id", "bucket")

@@ -80,9 +80,9 @@ def utc_wall_clock(ts: ColumnOrName) -> Column:
 
     A ``timestamp_ntz`` input is only cut to whole seconds.
     """
-    c = _col(ts)
-    utc = F.convert_timezone(F.lit("UTC"), c.cast("timestamp"))
-    return F.date_trunc("second", utc).cast("timestamp_ntz")
+    instant = _col(ts).cast("timestamp")
+    whole = F.timestamp_seconds(F.floor(F.unix_micros(instant) / F.lit(1_000_000)))
+    return F.convert_timezone(None, F.lit("UTC"), whole)
 
 
 _MONTH_NAMES = [
@@ -94,7 +94,6 @@ _MONTH_NAMES = [
 def month_name(n: ColumnOrName) -> Column:
     """English name of a month number 1..12; null for any other value."""
     c = _col(n)
-    return F.element_at(
-        F.array(*[F.lit(m) for m in _MONTH_NAMES]),
-        F.when((c >= 1) & (c <= 12), c.cast("int")),
-    )
+    # The range check wraps the lookup: element_at on a literal array does not give null for a null index.
+    names = F.array(*[F.lit(m) for m in _MONTH_NAMES])
+    return F.when((c >= 1) & (c <= 12), F.element_at(names, c.cast("int")))

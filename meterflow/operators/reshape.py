@@ -20,8 +20,8 @@ def pivot_dense(df: DataFrame, keys: Sequence[str], category: str, value: str, d
     grouped = df.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(category), F.col(value)))).alias("_m")
     )
-    cols = [F.coalesce(F.col("_m")[F.lit(c)], F.lit(fill)).alias(f"{prefix}{c}") for c in domain]
-    return grouped.select(*keys, *cols)
+    cols = [f"coalesce(_m[{c!r}], CAST({fill!r} AS DOUBLE)) AS `{prefix}{c}`" for c in domain]
+    return grouped.selectExpr(*[f"`{k}`" for k in keys], *cols)
 
 
 def pivot_ranked(df: DataFrame, keys: Sequence[str], rank: str, measures: Sequence[tuple[str, str]], k: int) -> DataFrame:

@@ -79,8 +79,9 @@ def hourly_zone_profile_wide(trips: DataFrame, domain: list[int] = ZONE_DOMAIN)
     )
     staged = summary.select("hour", shares.alias("_m"), "avg_tip", "stddev_tip",
                             _top_payment(F.col("payments")).alias("pref_payment"))
-    cols = [F.coalesce(F.col("_m")[F.lit(z)], F.lit(0.0)).alias(f"perc_PU{z}") for z in domain]
-    return sort_by_period(staged.select("hour", *cols, "avg_tip", "stddev_tip", "pref_payment"), "hour")
+    # One selectExpr call plans all the share columns at once.
+    cols = [f"coalesce(_m[{z}], 0D) AS perc_PU{z}" for z in domain]
+    return sort_by_period(staged.selectExpr("hour", *cols, "avg_tip", "stddev_tip", "pref_payment"), "hour")
 
 
 def hourly_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,9 +218,10 @@ def hourly_zone_profile_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_sql_wide(report: DataFrame, domain: list[int] = ZONE_DOMAIN) -> DataFrame:
     """The SQL report expanded to one zero-filled share column per zone, each row on its own."""
-    m = decode_pairs("percs_array")
-    cols = [F.coalesce(m[F.lit(z)], F.lit(0.0)).alias(f"perc_PU{z}") for z in domain]
-    return report.select("timestamp", *cols, "avg_tip", "stddev_tip", "most_popular_payment")
+    staged = report.select("timestamp", decode_pairs("percs_array").alias("_m"), "avg_tip", "stddev_tip",
+                           "most_popular_payment")
+    cols = [f"coalesce(_m[{z}], 0D) AS perc_PU{z}" for z in domain]
+    return staged.selectExpr("timestamp", *cols, "avg_tip", "stddev_tip", "most_popular_payment")
 
 
 def write_hourly_zone_profile_sql(report: DataFrame, csv_path: str, report_path: str, documents_path: str) -> None:

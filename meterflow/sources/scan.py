@@ -76,11 +76,15 @@ def read_raw_trips(spark: SparkSession, *paths: str, validate: bool = True) -> D
     only), so a missing or mistyped column fails the job instead of reading as
     null.  The rows of all paths come from a single scan.
     """
-    if validate:
+    if not validate:
+        return scan_parquet(spark, *paths, schema=RAW_SCHEMA)
+    stored = spark.read.parquet(*paths)
+    if len(paths) == 1:
+        check_schema(stored.schema, RAW_SCHEMA, where=paths[0])
+    else:
         for p in paths:
             check_schema(spark.read.parquet(p).schema, RAW_SCHEMA, where=p)
-    stored = spark.read.parquet(*paths)
-    if stored.schema == RAW_SCHEMA or not validate:
+    if stored.schema == RAW_SCHEMA:
         return scan_parquet(spark, *paths, schema=RAW_SCHEMA)
     return conform_schema(stored, RAW_SCHEMA)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import ntz_literal
@@ -57,3 +57,24 @@ def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> Dat
     if order:
         return df.orderBy(*order).limit(n)
     return df.limit(n)
+
+
+def first_rows_by_time(df: DataFrame, n: int, order: Sequence[str], time_col: str) -> DataFrame:
+    """The first ``n`` rows in ``order``, whose leading column is the wall-clock timestamp ``time_col``.
+
+    An ordered take merges the top ``n`` rows of every input partition in one
+    task, which grows with the number of partitions.  Rows are first counted per
+    hour of ``time_col`` (partial aggregation, one row per hour); the first hour by
+    which ``n`` rows have occurred gives a cut-off, and only rows before its end
+    - a filter pushed into the scan - enter the ordered take.
+    """
+    if not order or order[0] != time_col:
+        raise ValueError("the order must start with time_col")
+    hour = F.substring(F.col(time_col).cast("timestamp_ntz").cast("string"), 1, 13)
+    hist = df.select(hour.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    running = hist.withColumn("_cum", F.sum("_c").over(Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)))
+    cut = running.where(F.col("_cum") >= n).agg(F.min("_h")).first()[0]
+    if cut is None:
+        return limit_rows(df, n, order)
+    end = F.lit(f"{cut}:00:00").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    return limit_rows(df.where(F.col(time_col) < end), n, order)

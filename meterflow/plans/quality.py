@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, ntz_literal
-from meterflow.operators.filters import limit_rows
+from meterflow.operators.filters import first_rows_by_time
 from meterflow.operators.joins import broadcast_if_small
 from meterflow.operators.sets import distinct_rows, repeated_rows
 from meterflow.plans import inputs
@@ -154,4 +154,4 @@ def total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capped_trip_sample(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` clean trips ordered by all ten columns: a small, repeatable development input."""
-    return limit_rows(inputs.clean_trips(spark, tables_dir), n, CLEAN_COLUMNS)
+    return first_rows_by_time(inputs.clean_trips(spark, tables_dir), n, CLEAN_COLUMNS, "pickup_ts")

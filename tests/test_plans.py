@@ -47,5 +47,7 @@ def test_no_python_in_report_plans(spark, small):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_capped_sample_is_take_ordered(spark, small):
-    assert "TakeOrderedAndProject" in _plan(quality.capped_trip_sample(spark, small))
+def test_capped_sample_is_take_ordered_over_a_pushed_cut(spark, medium):
+    text = _formatted(quality.capped_trip_sample(spark, medium))
+    assert "TakeOrderedAndProject" in text
+    assert "LessThan(pickup_ts,2021-12" in text

@@ -131,8 +131,9 @@ def run_daily_top_destinations(spark: SparkSession, landing: str, zones: DataFra
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stats.publish(batch, batch_id)
-        days = batch.select("day").distinct()
-        current = stats.read(batch.sparkSession).join(days, "day", "left_semi")
+        # Clean rows lie in the period, so a batch touches at most its 90 drop-off days.
+        days = F.broadcast(batch.select("day").distinct())
+        current = stats.read(batch.sparkSession, only=days)
         top.publish(_rank_days(current, zones, k), batch_id)
 
     q = _writer(agg, checkpoint, available_now, "update").foreachBatch(publish).start()

@@ -26,8 +26,14 @@ class ReplacingTable:
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``only`` (a frame of key columns) just the rows of those keys.
+
+        Restricting first means the latest-batch window runs over the matching keys only.
+        """
         log = spark.read.parquet(self.path)
+        if only is not None:
+            log = log.join(only, list(only.columns), "left_semi")
         latest = F.max(BATCH_COLUMN).over(Window.partitionBy(*self.keys))
         return log.withColumn("_latest", latest).where(F.col(BATCH_COLUMN) == F.col("_latest")).drop(
             "_latest", BATCH_COLUMN)

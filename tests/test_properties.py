@@ -165,3 +165,21 @@ def test_sampled_ratio_is_close(spark, data_root):
         e = exact[r.month_id]
         assert abs(r.tip_ratio - e.tip_percentage) < 0.01
         assert abs(r.est_trips - e.trips_number) < 0.15 * e.trips_number
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from meterflow.operators.joins import broadcast_if_small
+
+    facts = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    big = spark.range(0, 500).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hinted = facts.join(broadcast_if_small(small, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = facts.join(broadcast_if_small(big, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain

@@ -34,17 +34,28 @@ def join_group_totals(counts: DataFrame, totals: DataFrame, on: Sequence[str]) -
     return counts.join(totals, list(on), "inner")
 
 
-def attach_group_mean(df: DataFrame, keys: Sequence[str], value: str, mean_as: str | None = None) -> DataFrame:
-    """Each row with the mean of ``value`` over its group.
-
-    The means are aggregated first (partial + final) and joined back on the keys.
-    The aggregate has one row per group; adaptive execution broadcasts it when its
-    measured size is small and otherwise runs a sort-merge join whose skewed
-    partitions it splits, so a hot key never sits on one task.
+def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence, salts: int = 32) -> DataFrame:
+    """Each row of ``df`` with aggregates ``aggs`` of its group, without shuffling a hot group to one task.
+
+    The statistics are aggregated first (partial + final: one row per group).
+    For the join back, each fact row gets a salt in ``[0, salts)`` from its
+    position in its input partition - identical copies get different salts, and
+    a retried task re-reads its split in the same order and gets the same ones -
+    and the statistics are repeated once per salt, so even a key or a group of
+    copies holding a third of all rows spreads over ``salts`` partitions.  When the statistics are small,
+    adaptive execution broadcasts them and the facts are not shuffled at all.
     """
+    stats = df.groupBy(*keys).agg(*aggs)
+    salted_stats = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
+    return salted.join(salted_stats, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def attach_group_mean(df: DataFrame, keys: Sequence[str], value: str, mean_as: str | None = None,
+                      salts: int = 32) -> DataFrame:
+    """Each row with the mean of ``value`` over its group (see :func:`attach_group_stats`)."""
     mean_as = mean_as or f"group_avg_{value}"
-    means = df.groupBy(*keys).agg(F.avg(value).alias(mean_as))
-    return df.join(means, list(keys), "inner")
+    return attach_group_stats(df, keys, [F.avg(value).alias(mean_as)], salts)
 
 
 def join_metrics(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:

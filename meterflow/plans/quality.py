@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, ntz_literal
 from meterflow.operators.filters import first_rows_by_time
-from meterflow.operators.joins import broadcast_if_small
+from meterflow.operators.joins import attach_group_stats, broadcast_if_small
 from meterflow.operators.sets import distinct_rows, repeated_rows
 from meterflow.plans import inputs
 from meterflow.schema import CLEAN_COLUMNS, PERIOD_END, PERIOD_START, RAW_COLUMNS
@@ -102,15 +102,15 @@ def empty_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fare_outlier_rows(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Trips whose fare lies more than ``sigmas`` population deviations from their (month, zone) mean.
 
-    Group statistics are aggregated first (partial + final) and joined back; the
-    aggregate holds one row per group, and adaptive execution broadcasts it or
-    splits the hot zone's partition of the join.
+    Group statistics are aggregated first and joined back with a salted join, so
+    the hot pickup zone is spread over many tasks (see ``attach_group_stats``).
     """
     rows = trips.select(month_bucket("dropoff_ts").alias("month_id"), "pickup_ts", "pu_location_id", "fare_amount")
-    stats = rows.groupBy("month_id", "pu_location_id").agg(
-        F.avg("fare_amount").alias("group_mean"), F.stddev_pop("fare_amount").alias("group_stddev"))
-    joined = rows.join(stats.where(F.col("group_stddev") > 0), ["month_id", "pu_location_id"], "inner")
-    out = joined.where(F.abs(F.col("fare_amount") - F.col("group_mean")) > F.lit(sigmas) * F.col("group_stddev"))
+    joined = attach_group_stats(rows, ["month_id", "pu_location_id"],
+                                [F.avg("fare_amount").alias("group_mean"),
+                                 F.stddev_pop("fare_amount").alias("group_stddev")])
+    out = joined.where((F.col("group_stddev") > 0)
+                       & (F.abs(F.col("fare_amount") - F.col("group_mean")) > F.lit(sigmas) * F.col("group_stddev")))
     return out.select("month_id", "pickup_ts", "pu_location_id", "fare_amount", "group_mean", "group_stddev")
 
 

@@ -51,3 +51,25 @@ def test_capped_sample_is_take_ordered_over_a_pushed_cut(spark, medium):
     text = _formatted(quality.capped_trip_sample(spark, medium))
     assert "TakeOrderedAndProject" in text
     assert "LessThan(pickup_ts,2021-12" in text
+
+
+def test_group_stats_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from meterflow.operators.joins import attach_group_stats
+
+    # Made-up rows: key 0 holds a third of them, all identical copies.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"),
+                                     F.when(F.col("id") % 3 == 0, 5.0).otherwise(F.col("id") % 17).cast("double").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = attach_group_stats(df, ["k"], [F.avg("v").alias("m")], salts=8)
+        per_task = out.where("k = 0").rdd.mapPartitions(lambda it: [sum(1 for _ in it)]).collect()
+        rows = out.where("k = 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(rows) == 1000
+    assert max(per_task) < 1000
+    assert all(r.m == 5.0 for r in rows)

@@ -18,7 +18,7 @@ from meterflow.operators.joins import lookup_zone
 from meterflow.operators.ranking import top_k_per_group
 from meterflow.schema import CARD, RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_table
-from meterflow.streaming.tables import ReplacingTable
+from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable, path_exists
 
 
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -148,14 +148,33 @@ def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,
                available_now: bool = True) -> StreamingQuery:
     """Each distinct raw row once across all files and restarts.
 
-    The seen rows are the state of a streaming deduplication keyed by every
-    column, held in the checkpoint's state store and spread over its partitions.
+    Every micro-batch is deduplicated as a batch (a partial aggregate, so copies
+    combine inside each task before the shuffle, however many there are), then
+    anti-joined on all columns, nulls equal, with the rows that earlier batches
+    published, and written to ``<out>/batch=<id>``.  A replayed batch excludes its
+    own folder from the comparison and overwrites it, so no row is emitted twice.
+    The published rows are the seen-row state; they are read with :func:`read_deduped`.
     """
-    distinct = read_trip_stream(spark, landing).dropDuplicates(RAW_COLUMNS)
-    q = _writer(distinct, checkpoint, available_now).format("parquet").start(out)
+    seen_path = out.rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(RAW_COLUMNS)
+        session = batch.sparkSession
+        if path_exists(session, seen_path):
+            seen = session.read.parquet(seen_path).where(F.col(BATCH_COLUMN) != batch_id).select(*RAW_COLUMNS)
+            cond = [fresh[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS]
+            fresh = fresh.join(seen, cond, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{seen_path}/{BATCH_COLUMN}={batch_id}")
+
+    q = _writer(read_trip_stream(spark, landing), checkpoint, available_now).foreachBatch(publish).start()
     return _finish(q, available_now)
 
 
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct rows a streaming dedupe has published."""
+    return spark.read.parquet(out).select(*RAW_COLUMNS)
+
+
 def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append to an alert table each raw row delivered in a file later than its pickup month."""

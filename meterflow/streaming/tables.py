@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 class ReplacingTable:
     """Rows published per micro-batch; the current table holds, per key, the rows of the latest batch.
 

@@ -71,8 +71,19 @@ def test_stream_daily_top_destinations_equals_batch(spark, scratch):
 
 def test_stream_dedupe_keeps_each_row_once(spark, scratch):
     out = _run_in_steps(spark, scratch, lambda l, o, c: jobs.run_dedupe(spark, l, o, c))
-    got = spark.read.parquet(out)
+    got = jobs.read_deduped(spark, out)
     assert got.count() == _all_raw(spark).distinct().count() == 10
+    assert sorted(got.collect()) == sorted(_all_raw(spark).distinct().collect())
+
+
+def test_stream_dedupe_replay_emits_nothing_twice(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, DEC, "2021-12")
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    # The same rows again in a later file: all of them are repeats.
+    _land(spark, landing, DEC[:2], "2021-12")
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    assert jobs.read_deduped(spark, out).count() == 4
 
 
 def test_stream_late_rows(spark, scratch):

@@ -56,9 +56,9 @@ DAILY_MEASURES = [("label", "DO{i}"), ("avg_pax", "avg_pax_DO{i}"), ("avg_fare",
 def top_destinations_wide(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per drop-off day: labels, mean passengers, mean fares and fare deviations of ranks 1..k."""
     long = top_destinations_long(trips, zones, k)
-    wide = pivot_ranked(long.withColumn("day", F.col("day").cast("string")), ["day"], "rank",
-                        DAILY_MEASURES, k)
-    return sort_by_period(wide, "day")
+    # Pivot on the date the ranking window is already partitioned by; label it afterwards.
+    wide = pivot_ranked(long, ["day"], "rank", DAILY_MEASURES, k)
+    return sort_by_period(wide.withColumn("day", F.col("day").cast("string")), "day")
 
 
 def daily_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,33 @@ def month_name(n: ColumnOrName) -> Column:
     # The range check wraps the lookup: element_at on a literal array does not give null for a null index.
     names = F.array(*[F.lit(m) for m in _MONTH_NAMES])
     return F.when((c >= 1) & (c <= 12), F.element_at(names, c.cast("int")))
+
+
+# Grouping keys.  Formatting a timestamp as text costs more per row than integer
+# arithmetic, so aggregations group on these keys and label only their results.
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def month_key(ts: ColumnOrName) -> Column:
+    """``year * 100 + month`` of a timestamp, as ``int``; orders like the month."""
+    c = _col(ts).cast("timestamp_ntz")
+    return F.year(c) * 100 + F.month(c)
+
+
+def month_label(key: ColumnOrName, pattern: str = "yyyy-MM") -> Column:
+    """The label of a :func:`month_key`: ``yyyy-MM`` or ``y/MM``."""
+    k = _col(key)
+    sep = {"yyyy-MM": "-", "y/MM": "/", "yyyy/MM": "/"}[pattern]
+    return F.format_string(f"%04d{sep}%02d", (k / 100).cast("int"), k % 100)
+
+
+def hour_key(ts: ColumnOrName) -> Column:
+    """Whole hours since 1970-01-01 00:00 wall-clock time, as ``bigint``; orders like the hour."""
+    seconds = (_col(ts).cast("timestamp_ntz") - ntz_literal(_EPOCH)).cast("bigint")
+    return F.floor(seconds / F.lit(3600)).cast("bigint")
+
+
+def hour_label(key: ColumnOrName, pattern: str = "yyyy-MM-dd-HH") -> Column:
+    """The label of an :func:`hour_key`: ``yyyy-MM-dd-HH`` or ``yyyy-MM-dd HH``."""
+    start = ntz_literal(_EPOCH) + F.make_dt_interval(F.lit(0), _col(key).cast("int"))
+    return hour_bucket(start, pattern)

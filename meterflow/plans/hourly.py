@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import decode_pairs, format_fixed
-from meterflow.functions.time import hour_bucket
+from meterflow.functions.time import hour_key, hour_label
 from meterflow.operators.aggregates import group_mode
 from meterflow.operators.ranking import sort_by_period
 from meterflow.plans import inputs
@@ -36,10 +36,9 @@ GROUP BY GROUPING SETS ((hour), (hour, pu_location_id), (hour, payment_type))
 """
 
 
-def hourly_levels(trips: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> DataFrame:
-    """The three hourly groupings of the clean trips from one aggregate."""
-    rows = trips.select(hour_bucket("pickup_ts", label_pattern).alias("hour"), "pu_location_id",
-                        "payment_type", "tip_amount")
+def hourly_levels(trips: DataFrame) -> DataFrame:
+    """The three hourly groupings of the clean trips from one aggregate, keyed by :func:`hour_key`."""
+    rows = trips.select(hour_key("pickup_ts").alias("hour"), "pu_location_id", "payment_type", "tip_amount")
     return trips.sparkSession.sql(HOURLY_GROUPING_SETS_SQL, rows=rows)
 
 
@@ -50,14 +49,15 @@ def hourly_summary(trips: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> Da
     ``array<struct<n, payment_type>>``; both are bounded by the number of zone ids
     and payment codes, not by the number of trips.
     """
-    lv = hourly_levels(trips, label_pattern)
-    return lv.groupBy("hour").agg(
+    lv = hourly_levels(trips)
+    out = lv.groupBy("hour").agg(
         F.max(F.when(F.col("level") == 0, F.col("n"))).alias("trips"),
         F.max(F.when(F.col("level") == 0, F.col("avg_tip"))).alias("avg_tip"),
         F.max(F.when(F.col("level") == 0, F.col("stddev_tip"))).alias("stddev_tip"),
         F.array_sort(F.collect_list(F.when(F.col("level") == 1, F.struct("pu_location_id", "n")))).alias("zones"),
         F.collect_list(F.when(F.col("level") == 2, F.struct("n", "payment_type"))).alias("payments"),
     )
+    return out.withColumn("hour", hour_label("hour", label_pattern))
 
 
 def _top_payment(payments: Column) -> Column:
@@ -111,8 +111,8 @@ def write_hourly_zone_profile(wide: DataFrame, text_path: str, report_path: str,
 
 def zone_shares_by_hour(trips: DataFrame) -> DataFrame:
     """Per pickup hour and zone: trips, the hour's trips and the share."""
-    counts = trips.groupBy(hour_bucket("pickup_ts").alias("hour"), "pu_location_id").agg(
-        F.count(F.lit(1)).alias("trips"))
+    counts = trips.groupBy(hour_key("pickup_ts").alias("_h"), "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips")).select(hour_label("_h").alias("hour"), "pu_location_id", "trips")
     w = Window.partitionBy("hour")
     return (counts.withColumn("hour_trips", F.sum("trips").over(w))
             .withColumn("share", F.col("trips") / F.col("hour_trips"))
@@ -133,14 +133,14 @@ def encoded_shares(zones: Column, trips: Column, decimals: int = 6) -> Column:
 
 
 def share_maps_by_hour(trips: DataFrame) -> DataFrame:
-    counts = trips.groupBy(hour_bucket("pickup_ts").alias("hour"), "pu_location_id").agg(
+    counts = trips.groupBy(hour_key("pickup_ts").alias("hour"), "pu_location_id").agg(
         F.count(F.lit(1)).alias("n"))
     per_hour = counts.groupBy("hour").agg(
         F.array_sort(F.collect_list(F.struct("pu_location_id", "n"))).alias("zones"),
         F.sum("n").alias("trips"),
     )
-    return per_hour.select("hour", decode_pairs(encoded_shares(F.col("zones"), F.col("trips"))).alias("shares")
-                           ).orderBy("hour")
+    return per_hour.select(hour_label("hour").alias("hour"),
+                           decode_pairs(encoded_shares(F.col("zones"), F.col("trips"))).alias("shares")).orderBy("hour")
 
 
 def hourly_zone_share_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,11 +149,11 @@ def hourly_zone_share_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tip_stats_by_hour(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(hour_bucket("pickup_ts").alias("hour")).agg(
+    return trips.groupBy(hour_key("pickup_ts").alias("_h")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("tip_amount").alias("avg_tip"),
         F.stddev_pop("tip_amount").alias("stddev_tip"),
-    ).orderBy("hour")
+    ).select(hour_label("_h").alias("hour"), "trips", "avg_tip", "stddev_tip").orderBy("hour")
 
 
 def hourly_tip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,8 +162,9 @@ def hourly_tip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_payment_by_hour(trips: DataFrame) -> DataFrame:
-    hours = trips.select(hour_bucket("pickup_ts").alias("hour"), "payment_type")
-    return group_mode(hours, ["hour"], "payment_type", count_as="payment_trips").orderBy("hour")
+    hours = trips.select(hour_key("pickup_ts").alias("hour"), "payment_type")
+    mode = group_mode(hours, ["hour"], "payment_type", count_as="payment_trips")
+    return mode.withColumn("hour", hour_label("hour")).orderBy("hour")
 
 
 def hourly_top_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,8 +179,7 @@ WITH levels AS (
   SELECT hour, pu_location_id, payment_type,
          grouping(pu_location_id) AS g_zone, grouping(payment_type) AS g_pay,
          count(*) AS n, avg(tip_amount) AS avg_tip, stddev_pop(tip_amount) AS stddev_tip
-  FROM (SELECT concat(substring(CAST(pickup_ts AS STRING), 1, 10), ' ',
-                      substring(CAST(pickup_ts AS STRING), 12, 2)) AS hour,
+  FROM (SELECT floor(CAST(pickup_ts - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) / 3600) AS hour,
                pu_location_id, payment_type, tip_amount
         FROM {trips})
   GROUP BY GROUPING SETS ((hour), (hour, pu_location_id), (hour, payment_type))
@@ -199,7 +199,9 @@ shaped AS (
          transform(zones, z -> concat(CAST(z.pu_location_id AS STRING), ':', format_string('%.6f', z.n / trips))) AS percs_array
   FROM hours
 )
-SELECT hour AS timestamp, avg_tip, stddev_tip, p.payment_type AS most_popular_payment,
+SELECT substring(CAST(TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS INT)) AS STRING), 1, 13)
+         AS timestamp,
+       avg_tip, stddev_tip, p.payment_type AS most_popular_payment,
        CAST(percs_array AS STRING) AS trips_distribution, percs_array
 FROM shaped
 LATERAL VIEW explode(filter(payments, x -> x.n = array_max(transform(payments, y -> y.n)))) t AS p

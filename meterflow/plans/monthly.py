@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import hour_of_day, month_bucket, month_name
+from meterflow.functions.time import hour_of_day, month_bucket, month_key, month_label, month_name
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.filters import filter_payment
 from meterflow.operators.joins import lookup_payment
@@ -21,11 +21,12 @@ MONTHLY_SQL_HEADERS = ["YYYY-MM", "tip_percentage", "trips_number"]
 def tip_ratio_by_month(trips: DataFrame, payment_type: int = CARD) -> DataFrame:
     """Card tips over trip cost without tolls, a ratio of sums, and the card trip count per drop-off month."""
     card = filter_payment(trips, payment_type)
-    report = card.groupBy(month_bucket("dropoff_ts").alias("month_id")).agg(
+    report = card.groupBy(month_key("dropoff_ts").alias("_m")).agg(
         ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_percentage"),
         F.count(F.lit(1)).alias("trips_number"),
     )
-    return sort_by_period(report, "month_id")
+    return sort_by_period(report.select(month_label("_m").alias("month_id"), "tip_percentage", "trips_number"),
+                          "month_id")
 
 
 def monthly_tip_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,12 +43,15 @@ def write_monthly_tip_ratio(report: DataFrame, text_path: str, report_path: str,
 
 # The monthly report written as Spark SQL over the view ``trips``.
 MONTHLY_TIP_RATIO_SPARK_SQL = """
-SELECT concat(substring(CAST(dropoff_ts AS STRING), 1, 4), '/', substring(CAST(dropoff_ts AS STRING), 6, 2)) AS date,
-       try_divide(sum(tip_amount), sum(total_amount) - sum(tolls_amount)) AS tips_percentage,
-       count(*) AS trips_number
-FROM {trips}
-WHERE payment_type = 1
-GROUP BY 1
+SELECT format_string('%04d/%02d', month_key DIV 100, month_key % 100) AS date, tips_percentage, trips_number
+FROM (
+  SELECT year(dropoff_ts) * 100 + month(dropoff_ts) AS month_key,
+         try_divide(sum(tip_amount), sum(total_amount) - sum(tolls_amount)) AS tips_percentage,
+         count(*) AS trips_number
+  FROM {trips}
+  WHERE payment_type = 1
+  GROUP BY 1
+)
 ORDER BY date
 """
 

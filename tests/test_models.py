@@ -30,3 +30,23 @@ def test_forecast_covers_february_hours(spark, small):
     forecast_zones = {r[0] for r in fc.select("pu_location_id").distinct().collect()}
     feb_in_known = trips.where(F.col("pu_location_id").isin(list(forecast_zones))).count()
     assert actual <= feb_in_known and fc.where(F.col("forecast") < 0).count() == 0
+
+
+def test_forecast_equals_brute_force_profile(spark):
+    import datetime as dt
+
+    # Made-up pickups: zone 7 every Monday at 08:00 in December and January, plus one odd row at a zone
+    # seen only once and a pickup in February to be forecast against.
+    mondays = [dt.datetime(2021, 12, 6) + dt.timedelta(days=7 * i, hours=8) for i in range(8)]
+    rows = [(t, 7) for t in mondays] + [(mondays[0], 7), (dt.datetime(2021, 12, 7, 9, 30), 999),
+                                        (dt.datetime(2022, 2, 7, 8, 15), 7)]
+    trips = spark.createDataFrame(rows, "pickup_ts timestamp_ntz, pu_location_id bigint")
+    out = {(r.pu_location_id, r.hour): r for r in models.demand_forecast(trips).collect()}
+    # December and January hold nine Mondays (Dec 6, 13, 20, 27, Jan 3, 10, 17, 24, 31); zone 7 had 9 pickups
+    # at 08:00 on them.
+    assert out[(7, "2022-02-07-08")].forecast == 9 / 9
+    assert out[(7, "2022-02-07-08")].actual == 1
+    assert out[(7, "2022-02-14-08")].actual == 0
+    # Tuesdays 09:00: eight Tuesdays in the history, one pickup at zone 999.
+    assert out[(999, "2022-02-01-09")].forecast == 1 / 8
+    assert len([k for k in out if k[0] == 7]) == 4

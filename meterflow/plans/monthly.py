@@ -74,10 +74,10 @@ def write_monthly_tip_ratio_sql(report: DataFrame, csv_path: str, report_path: s
 
 def tip_ratio_by_month_and_zone(trips: DataFrame) -> DataFrame:
     card = filter_payment(trips, CARD)
-    return card.groupBy(month_bucket("dropoff_ts").alias("month_id"), "pu_location_id").agg(
+    return card.groupBy(month_key("dropoff_ts").alias("month_id"), "pu_location_id").agg(
         ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_ratio"),
         F.count(F.lit(1)).alias("trips"),
-    )
+    ).withColumn("month_id", month_label("month_id"))
 
 
 def monthly_tip_ratio_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,11 +121,11 @@ def monthly_tip_ratio_as_of_file(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def trip_counts_named(trips: DataFrame) -> DataFrame:
-    by_month = trips.groupBy(month_bucket("dropoff_ts").alias("month_id")).agg(
+    by_month = trips.groupBy(month_key("dropoff_ts").alias("month_id")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.count_if(F.col("payment_type") == CARD).alias("card_trips"),
-    )
+    ).withColumn("month_id", month_label("month_id"))
     return by_month.select(
         "month_id",
         month_name(F.substring("month_id", 6, 2).cast("int")).alias("month_name"),
@@ -139,9 +139,9 @@ def monthly_trip_counts_named(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def payment_mix(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
-    counts = trips.groupBy(month_bucket("dropoff_ts").alias("month_id"), "payment_type").agg(
+    counts = trips.groupBy(month_key("dropoff_ts").alias("month_id"), "payment_type").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total")
-    )
+    ).withColumn("month_id", month_label("month_id"))
     w = Window.partitionBy("month_id")
     shares = counts.withColumn("share", F.col("trips") / F.sum("trips").over(w))
     labelled = lookup_payment(shares, "payment_type", payment_types)
@@ -163,9 +163,10 @@ def tip_ratio_buckets(trips: DataFrame, per_unit: int = 20, top: float = 0.5) ->
     raw_bucket = F.floor(ratio * F.lit(per_unit)).cast("double") / F.lit(float(per_unit))
     bucket = F.when(den > 0, F.least(F.greatest(raw_bucket, F.lit(0.0)), F.lit(top)))
     return (
-        card.select(month_bucket("dropoff_ts").alias("month_id"), bucket.alias("bucket"))
+        card.select(month_key("dropoff_ts").alias("month_id"), bucket.alias("bucket"))
         .groupBy("month_id", "bucket")
         .agg(F.count(F.lit(1)).alias("trips"))
+        .withColumn("month_id", month_label("month_id"))
         .orderBy("month_id", "bucket")
     )
 
@@ -181,7 +182,8 @@ def fees_by_month(trips: DataFrame) -> DataFrame:
     aggs = []
     for name, col in fees:
         aggs += [F.sum(col).alias(f"{name}_sum"), F.count_if(F.col(col) > 0).alias(f"{name}_trips")]
-    return trips.groupBy(month_bucket("dropoff_ts").alias("month_id")).agg(*aggs).orderBy("month_id")
+    return trips.groupBy(month_key("dropoff_ts").alias("month_id")).agg(*aggs).withColumn(
+        "month_id", month_label("month_id")).orderBy("month_id")
 
 
 def surcharge_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,9 +195,10 @@ def surcharge_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tip_ratio_by_month_and_hour(trips: DataFrame) -> DataFrame:
     card = filter_payment(trips, CARD)
     return (
-        card.groupBy(month_bucket("dropoff_ts").alias("month_id"), hour_of_day("pickup_ts").alias("hour_of_day"))
+        card.groupBy(month_key("dropoff_ts").alias("month_id"), hour_of_day("pickup_ts").alias("hour_of_day"))
         .agg(ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_ratio"),
              F.count(F.lit(1)).alias("trips"))
+        .withColumn("month_id", month_label("month_id"))
         .orderBy("month_id", "hour_of_day")
     )
 
@@ -213,9 +216,10 @@ def sampled_tip_ratio(trips: DataFrame, fraction: float = 0.01, seed: int = 17)
     card = filter_payment(trips, CARD).sample(withReplacement=False, fraction=fraction, seed=seed)
     scale = 1.0 / fraction
     return (
-        card.groupBy(month_bucket("dropoff_ts").alias("month_id"))
+        card.groupBy(month_key("dropoff_ts").alias("month_id"))
         .agg(ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_ratio"),
              F.round(F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("est_trips"))
+        .withColumn("month_id", month_label("month_id"))
         .orderBy("month_id")
     )
 

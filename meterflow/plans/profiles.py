@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import duration_seconds, hour_bucket, hour_of_day, month_bucket, weekday
+from meterflow.functions.time import (
+    duration_seconds,
+    hour_key,
+    hour_label,
+    hour_of_day,
+    month_bucket,
+    month_key,
+    month_label,
+    weekday,
+)
 from meterflow.operators.joins import broadcast_if_small, lookup_zone
 from meterflow.operators.ranking import top_k_per_group
 from meterflow.plans import inputs
@@ -27,14 +36,14 @@ def zone_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_profile(trips: DataFrame, min_s: int = 60, max_s: int = 14_400, max_miles: float = 100.0) -> DataFrame:
     d = duration_seconds("pickup_ts", "dropoff_ts")
-    rows = trips.select(month_bucket("dropoff_ts").alias("month_id"), hour_of_day("pickup_ts").alias("hour_of_day"),
+    rows = trips.select(month_key("dropoff_ts").alias("month_id"), hour_of_day("pickup_ts").alias("hour_of_day"),
                         "trip_distance", d.alias("d"))
     ok = rows.where(F.col("d").between(min_s, max_s) & (F.col("trip_distance") > 0)
                     & (F.col("trip_distance") <= max_miles))
     return ok.groupBy("month_id", "hour_of_day").agg(
         F.count(F.lit(1)).alias("trips"),
         (F.sum("trip_distance") / F.sum("d") * 3600).alias("mph"),
-    ).orderBy("month_id", "hour_of_day")
+    ).withColumn("month_id", month_label("month_id")).orderBy("month_id", "hour_of_day")
 
 
 def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +89,8 @@ def idle_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
-    counts = trips.groupBy(month_bucket("dropoff_ts").alias("month_id"), "pu_location_id").agg(
-        F.count(F.lit(1)).alias("trips"))
+    counts = trips.groupBy(month_key("dropoff_ts").alias("month_id"), "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips")).withColumn("month_id", month_label("month_id"))
     counts = counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("month_id")))
     ranked = top_k_per_group(counts, ["month_id"], [F.col("trips").desc(), F.col("pu_location_id").asc()], k)
     return lookup_zone(ranked, "pu_location_id", zones).select(
@@ -95,7 +104,7 @@ def top_pickup_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def week_profile(trips: DataFrame) -> DataFrame:
     rows = trips.select(weekday("pickup_ts").alias("weekday"), hour_of_day("pickup_ts").alias("hour_of_day"),
-                        hour_bucket("pickup_ts").alias("_hour"), "tip_amount")
+                        hour_key("pickup_ts").alias("_hour"), "tip_amount")
     return rows.groupBy("weekday", "hour_of_day").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_distinct("_hour").alias("hours_seen"),
@@ -111,9 +120,9 @@ def hour_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_flows(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(month_bucket("dropoff_ts").alias("month_id"), "pu_location_id", "do_location_id").agg(
+    return trips.groupBy(month_key("dropoff_ts").alias("month_id"), "pu_location_id", "do_location_id").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance"))
+        F.avg("trip_distance").alias("avg_distance")).withColumn("month_id", month_label("month_id"))
 
 
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +137,9 @@ def borough_pairs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     do = boroughs.select(F.col("zone_id").alias("_dz"), F.col("borough").alias("do_borough"))
     rows = (trips.join(pu, F.col("pu_location_id") == F.col("_pz"), "left")
             .join(do, F.col("do_location_id") == F.col("_dz"), "left"))
-    return rows.groupBy(month_bucket("dropoff_ts").alias("month_id"), "pu_borough", "do_borough").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    return rows.groupBy(month_key("dropoff_ts").alias("month_id"), "pu_borough", "do_borough").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")).withColumn(
+        "month_id", month_label("month_id"))
 
 
 def borough_pair_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,12 +163,12 @@ def fare_per_mile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_summary(trips: DataFrame) -> DataFrame:
     stored = F.upper(F.trim(F.col("store_and_fwd_flag"))) == "Y"
-    return trips.groupBy("vendor_id", month_bucket("dropoff_ts").alias("month_id")).agg(
+    return trips.groupBy("vendor_id", month_key("dropoff_ts").alias("month_id")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
         (F.count_if(stored) / F.count(F.lit(1))).alias("stored_share"),
-    ).orderBy("vendor_id", "month_id")
+    ).withColumn("month_id", month_label("month_id")).orderBy("vendor_id", "month_id")
 
 
 def vendor_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,10 +178,12 @@ def vendor_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_hours(trips: DataFrame, k: int = 10) -> DataFrame:
-    counts = trips.groupBy(month_bucket("dropoff_ts").alias("month_id"), hour_bucket("pickup_ts").alias("hour")).agg(
+    counts = trips.groupBy(month_key("dropoff_ts").alias("month_id"), hour_key("pickup_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"))
+    # Keys order like their labels, so the ranking runs on the integer keys.
     ranked = top_k_per_group(counts, ["month_id"], [F.col("trips").desc(), F.col("hour").asc()], k)
-    return ranked.select("month_id", "rank", "hour", "trips").orderBy("month_id", "rank")
+    return ranked.select(month_label("month_id").alias("month_id"), "rank", hour_label("hour").alias("hour"),
+                         "trips").orderBy("month_id", "rank")
 
 
 def peak_hours_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

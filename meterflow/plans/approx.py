@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import day_bucket, duration_seconds, month_bucket
+from meterflow.functions.time import day_bucket, duration_seconds, month_key, month_label
 from meterflow.operators.sketches import frequent_items
 from meterflow.plans import inputs
 
@@ -26,9 +26,9 @@ def approx_daily_distinct_zones(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna fare quantiles per drop-off month; rank error at most n / accuracy."""
     q = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], accuracy)
-    out = trips.groupBy(month_bucket("dropoff_ts").alias("month_id")).agg(
+    out = trips.groupBy(month_key("dropoff_ts").alias("_m")).agg(
         F.count(F.lit(1)).alias("trips"), q.alias("_q"))
-    return out.select("month_id", "trips", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90"),
+    return out.select(month_label("_m").alias("month_id"), "trips", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90"),
                       F.col("_q")[2].alias("fare_p99")).orderBy("month_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import format_fixed
-from meterflow.functions.time import day_bucket, month_bucket
+from meterflow.functions.time import day_bucket, month_key, month_label
 from meterflow.operators.joins import attach_group_mean, lookup_zone, zone_labels
 from meterflow.operators.ranking import sort_by_period, top_k_per_group
 from meterflow.operators.reshape import pivot_ranked
@@ -322,9 +322,10 @@ def daily_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_grouping_sets(trips: DataFrame) -> DataFrame:
-    rows = trips.select(month_bucket("dropoff_ts").alias("month_id"), day_bucket("dropoff_ts").alias("day"),
+    rows = trips.select(month_key("dropoff_ts").alias("month_id"), day_bucket("dropoff_ts").alias("day"),
                         "total_amount", "tip_amount")
-    return trips.sparkSession.sql(REVENUE_ROLLUP_SPARK_SQL, rows=rows)
+    out = trips.sparkSession.sql(REVENUE_ROLLUP_SPARK_SQL, rows=rows)
+    return out.withColumn("month_id", F.when(F.col("month_id").isNotNull(), month_label("month_id")))
 
 
 # Detail, month subtotal and grand total rows of one ROLLUP.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import hour_of_day, month_bucket, month_key, month_label, month_name
+from meterflow.functions.time import hour_of_day, month_key, month_label, month_name
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.filters import filter_payment
 from meterflow.operators.joins import lookup_payment
@@ -93,12 +93,12 @@ def tip_ratio_as_of_file(trips_with_file: DataFrame, as_of_months: list[str] = P
     trips are scanned once whatever the number of files.
     """
     card = filter_payment(trips_with_file, CARD)
-    per_file = card.groupBy("file_month", month_bucket("dropoff_ts").alias("month_id")).agg(
+    per_file = card.groupBy("file_month", month_key("dropoff_ts").alias("month_id")).agg(
         F.sum("tip_amount").alias("tips"),
         F.sum("total_amount").alias("totals"),
         F.sum("tolls_amount").alias("tolls"),
         F.count(F.lit(1)).alias("n"),
-    )
+    ).withColumn("month_id", month_label("month_id"))
     spark = trips_with_file.sparkSession
     as_of = spark.createDataFrame([(m,) for m in as_of_months], "as_of string")
     # One row per (as_of, file) pair with file <= as_of: at most files^2 rows, joined on a

@@ -10,7 +10,6 @@ from meterflow.functions.time import (
     hour_key,
     hour_label,
     hour_of_day,
-    month_bucket,
     month_key,
     month_label,
     weekday,
@@ -52,19 +51,21 @@ def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_profile(inputs.clean_trips(spark, tables_dir, keep=keep))
 
 
-def _month_index(label) -> F.Column:
-    return F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int")
+def _month_index(key) -> F.Column:
+    """Months since year 0 from a ``month_key``, so that consecutive months differ by one."""
+    return (key / 100).cast("int") * 12 + key % 100
 
 
 def monthly_growth(trips: DataFrame, first_month: str = PERIOD_MONTHS[0]) -> DataFrame:
-    counts = trips.groupBy("pu_location_id", month_bucket("dropoff_ts").alias("month_id")).agg(
+    counts = trips.groupBy("pu_location_id", month_key("dropoff_ts").alias("_m")).agg(
         F.count(F.lit(1)).alias("trips"))
-    prev = counts.select("pu_location_id", (_month_index(F.col("month_id")) + 1).alias("_idx"),
+    prev = counts.select("pu_location_id", (_month_index(F.col("_m")) + 1).alias("_idx"),
                          F.col("trips").alias("_prev"))
-    joined = counts.withColumn("_idx", _month_index(F.col("month_id"))).join(prev, ["pu_location_id", "_idx"], "left")
-    prev_trips = F.when(F.col("month_id") > F.lit(first_month), F.coalesce(F.col("_prev"), F.lit(0)))
+    joined = counts.withColumn("_idx", _month_index(F.col("_m"))).join(prev, ["pu_location_id", "_idx"], "left")
+    first_key = int(first_month[:4]) * 100 + int(first_month[5:7])
+    prev_trips = F.when(F.col("_m") > F.lit(first_key), F.coalesce(F.col("_prev"), F.lit(0)))
     return joined.select(
-        "pu_location_id", "month_id", "trips", prev_trips.cast("bigint").alias("prev_trips"),
+        "pu_location_id", month_label("_m").alias("month_id"), "trips", prev_trips.cast("bigint").alias("prev_trips"),
     ).withColumn(
         "growth", F.try_divide(F.col("trips") - F.col("prev_trips"), F.col("prev_trips"))
     ).withColumn("growth", F.when(F.col("prev_trips") != 0, F.col("growth"))).orderBy("pu_location_id", "month_id")
@@ -77,10 +78,11 @@ def zone_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idle_zones(trips: DataFrame, zones: DataFrame, months: list[str] = PERIOD_MONTHS) -> DataFrame:
     """Zone-table ids without a pickup in each month; the month list is generated per zone, not joined."""
-    grid = zones.select(F.explode(F.array(*[F.lit(m) for m in months])).alias("month_id"), "zone_id")
-    seen = trips.select(month_bucket("dropoff_ts").alias("month_id"),
-                        F.col("pu_location_id").alias("zone_id")).distinct()
-    return grid.join(seen, ["month_id", "zone_id"], "left_anti").orderBy("month_id", "zone_id")
+    keys = [int(m[:4]) * 100 + int(m[5:7]) for m in months]
+    grid = zones.select(F.explode(F.array(*[F.lit(k) for k in keys])).alias("_m"), "zone_id")
+    seen = trips.select(month_key("dropoff_ts").alias("_m"), F.col("pu_location_id").alias("zone_id")).distinct()
+    idle = grid.join(seen, ["_m", "zone_id"], "left_anti")
+    return idle.select(month_label("_m").alias("month_id"), "zone_id").orderBy("month_id", "zone_id")
 
 
 def idle_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

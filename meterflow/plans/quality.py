@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, ntz_literal
+from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, month_key, month_label, ntz_literal
 from meterflow.operators.filters import first_rows_by_time
 from meterflow.operators.joins import attach_group_stats, broadcast_if_small
 from meterflow.operators.sets import distinct_rows, repeated_rows
@@ -70,9 +70,10 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.struct(F.lit("pickup").alias("role"), F.col("pu_location_id").alias("zone_id")),
         F.struct(F.lit("dropoff").alias("role"), F.col("do_location_id").alias("zone_id")),
     ))
-    counts = (trips.select(month_bucket("dropoff_ts").alias("month_id"), roles.alias("r"))
+    counts = (trips.select(month_key("dropoff_ts").alias("month_id"), roles.alias("r"))
               .groupBy("month_id", F.col("r.role").alias("role"), F.col("r.zone_id").alias("zone_id"))
-              .agg(F.count(F.lit(1)).alias("trips")))
+              .agg(F.count(F.lit(1)).alias("trips"))
+              .withColumn("month_id", month_label("month_id")))
     known = broadcast_if_small(zones.select("zone_id"))
     return counts.join(known, "zone_id", "left_anti").select("month_id", "role", "zone_id", "trips").orderBy(
         "month_id", "role", "zone_id")
@@ -105,13 +106,14 @@ def fare_outlier_rows(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
     Group statistics are aggregated first and joined back with a salted join, so
     the hot pickup zone is spread over many tasks (see ``attach_group_stats``).
     """
-    rows = trips.select(month_bucket("dropoff_ts").alias("month_id"), "pickup_ts", "pu_location_id", "fare_amount")
+    rows = trips.select(month_key("dropoff_ts").alias("month_id"), "pickup_ts", "pu_location_id", "fare_amount")
     joined = attach_group_stats(rows, ["month_id", "pu_location_id"],
                                 [F.avg("fare_amount").alias("group_mean"),
                                  F.stddev_pop("fare_amount").alias("group_stddev")])
     out = joined.where((F.col("group_stddev") > 0)
                        & (F.abs(F.col("fare_amount") - F.col("group_mean")) > F.lit(sigmas) * F.col("group_stddev")))
-    return out.select("month_id", "pickup_ts", "pu_location_id", "fare_amount", "group_mean", "group_stddev")
+    return out.select(month_label("month_id").alias("month_id"), "pickup_ts", "pu_location_id", "fare_amount",
+                      "group_mean", "group_stddev")
 
 
 def fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,14 +151,15 @@ def daily_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_lines(daily_top_destinations_sql(spark, tables_dir))
 
 
-def write_report_lines(lines: DataFrame, path: str) -> None:
-    """One semicolon file: the header line, then the days in order."""
+def write_report_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """One semicolon file: the header line, then the days in order; ``mode`` as in Spark's writer."""
     spark = lines.sparkSession
     header = spark.createDataFrame([(";".join(DAILY_SQL_HEADERS),)], "value string").withColumn("_o", F.lit(0))
     body = lines.select(F.col("line").alias("value"), F.lit(1).alias("_o"), F.col("day").alias("_d"))
     header = header.withColumn("_d", F.lit(None).cast("date"))
-    out = header.unionByName(body).coalesce(1).orderBy("_o", "_d").select("value")
-    out.write.mode("overwrite").text(path)
+    # Sort first, then gather the sorted partitions, in order, into one file.
+    out = header.unionByName(body).orderBy("_o", "_d").select("value").coalesce(1)
+    out.write.mode(mode).text(path)
 
 
 def write_daily_top_destinations_sql(report: DataFrame, csv_path: str, report_path: str, documents_path: str) -> None:

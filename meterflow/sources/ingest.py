@@ -80,7 +80,7 @@ def load_clean_trips(spark: SparkSession, paths: Sequence[str], start: str = PER
 
 
 def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str = PERIOD_START,
-                 end: str = PERIOD_END, quarantine: str | None = None) -> None:
+                 end: str = PERIOD_END, quarantine: str | None = None, mode: str = "overwrite") -> None:
     """Validate, merge and clean the raw files and store the clean table as Parquet.
 
     The table is partitioned by drop-off month and replaced as a whole, so a rerun
@@ -89,9 +89,9 @@ def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str
     """
     raw = read_raw_trips(spark, *paths)
     clean = clean_rows(raw, start, end).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
-    (clean.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(out))
+    clean.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(out)
     if quarantine is not None:
-        quarantine_rows(raw, start, end).write.mode("overwrite").partitionBy("file_month").parquet(quarantine)
+        quarantine_rows(raw, start, end).write.mode(mode).partitionBy("file_month").parquet(quarantine)
 
 
 def read_clean_table(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Reports are aggregated and small (one row per month, hour or day), so the
 single-file sinks coalesce them to one partition; the clean-table and
-quarantine writers never do.
+quarantine writers never do.  Every sink replaces earlier output at its path
+by default (Spark's ``overwrite`` save mode); pass ``mode="errorifexists"`` to
+refuse instead.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from pyspark.sql import types as T
 from meterflow.functions.text import format_fixed
 
 
-def sink_csv(df: DataFrame, path: str, single_file: bool = True, sep: str = ",") -> None:
+def sink_csv(df: DataFrame, path: str, single_file: bool = True, sep: str = ",", mode: str = "overwrite") -> None:
     """Comma-separated file(s) with a header, replacing earlier output."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    out.write.mode(mode).option("header", True).option("sep", sep).csv(path)
 
 
 def _fixed_columns(df: DataFrame, decimals: int | None, exclude: Sequence[str]) -> list[Column]:
@@ -44,29 +46,29 @@ def report_frame(df: DataFrame, headers: Sequence[str] | None = None, decimals:
 
 
 def sink_report_csv(df: DataFrame, path: str, headers: Sequence[str] | None = None, decimals: int | None = None,
-                    exclude: Sequence[str] = ()) -> None:
+                    exclude: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Semicolon-separated report in one file with display headers, replacing earlier output.
 
     Doubles are written with ``decimals`` places when given (half away from zero),
     otherwise in full precision; nulls are empty fields.
     """
     out = report_frame(df, headers, decimals, exclude)
-    (out.coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";")
+    (out.coalesce(1).write.mode(mode).option("header", True).option("sep", ";")
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
-def sink_text(df: DataFrame, path: str, line: Column) -> None:
+def sink_text(df: DataFrame, path: str, line: Column, mode: str = "overwrite") -> None:
     """One text line per row, built by the ``line`` expression."""
-    df.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).coalesce(1).write.mode(mode).text(path)
 
 
-def sink_documents(df: DataFrame, target: str, format: str = "json", **options: str) -> None:
+def sink_documents(df: DataFrame, target: str, format: str = "json", mode: str = "overwrite", **options: str) -> None:
     """One flat document per row in a collection that each run replaces.
 
     JSON Lines by default; any installed connector works through ``format`` and
     ``options`` (for example a document-store format with its collection option).
     """
-    writer = df.write.mode("overwrite").format(format)
+    writer = df.write.mode(mode).format(format)
     for k, v in options.items():
         writer = writer.option(k, v)
     if format in ("json", "parquet", "csv", "text", "orc"):

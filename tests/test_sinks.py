@@ -143,3 +143,15 @@ def test_zoned_timestamps_are_conformed_to_utc_wall_clock(spark, scratch):
     back = read_raw_trips(spark, f"{scratch}/zoned").first()
     # 23:05 New York wall-clock time is 04:05 UTC the next day.
     assert back.pickup_ts.strftime("%Y-%m-%d %H:%M:%S") == "2022-01-01 04:05:00"
+
+
+def test_sinks_can_refuse_to_replace(spark, scratch):
+    df = spark.createDataFrame([("a", 1.0)], "k string, v double")
+    sink_csv(df, f"{scratch}/once")
+    with pytest.raises(Exception, match="already exists"):
+        sink_csv(df, f"{scratch}/once", mode="errorifexists")
+
+
+def test_report_lines_file_is_one_file(spark, scratch, small):
+    daily.write_report_lines(daily.daily_report_lines(spark, small), f"{scratch}/one")
+    assert len([n for n in os.listdir(f"{scratch}/one") if n.startswith("part-")]) == 1

@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
-    """Misra-Gries reduction: per key, subtract the (k+1)-th largest counter and drop non-positive ones."""
-    counts = counts.sort_values(keys + ["c"], ascending=[True] * len(keys) + [False])
-    pos = counts.groupby(keys, sort=False).cumcount()
-    kth = counts["c"].where(pos == k).groupby([counts[c] for c in keys], sort=False).transform("max")
-    counts = counts.assign(c=counts["c"] - kth.fillna(0).astype("int64"))
-    return counts[counts["c"] > 0]
-
-
 def frequent_items(df: DataFrame, keys: Sequence[str], item: str, k: int, est_as: str = "est",
                    total_as: str = "n") -> DataFrame:
     """Misra-Gries frequent items per key with ``k`` counters.
@@ -33,6 +24,16 @@ def frequent_items(df: DataFrame, keys: Sequence[str], item: str, k: int, est_as
     schema = T.StructType([*(df.schema[c] for c in keys), df.schema[item],
                            T.StructField("c", T.LongType()), T.StructField("is_total", T.BooleanType())])
 
+    # Everything the tasks run is defined here, so it ships with the job by value and the
+    # executors need no copy of this package.
+    def _prune(counts: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
+        """Misra-Gries reduction: per key, subtract the (k+1)-th largest counter and drop non-positive ones."""
+        counts = counts.sort_values(keys + ["c"], ascending=[True] * len(keys) + [False])
+        pos = counts.groupby(keys, sort=False).cumcount()
+        kth = counts["c"].where(pos == k).groupby([counts[c] for c in keys], sort=False).transform("max")
+        counts = counts.assign(c=counts["c"] - kth.fillna(0).astype("int64"))
+        return counts[counts["c"] > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = None
         totals = None

@@ -101,3 +101,16 @@ def test_watermarked_windows_drop_late_rows(spark, scratch):
     # December's file repeats one of that hour's four trips.
     assert rows[0].pickups == 5 and starts[0] == "2021-12-31 23"
     assert all(r.window_end > r.window_start for r in rows)
+
+
+def test_replacing_table_compacts_without_changing_reads(spark, scratch):
+    from meterflow.streaming.tables import ReplacingTable
+
+    table = ReplacingTable(f"{scratch}/t", ["k"], compact_every=2)
+    for batch_id, rows in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, "d"), (1, "e")], [(3, "f")]]):
+        table.publish(spark.createDataFrame(rows, "k bigint, v string"), batch_id)
+    got = sorted(tuple(r) for r in table.read(spark).collect())
+    assert got == [(1, "d"), (1, "e"), (2, "b"), (3, "f")]
+    import os
+
+    assert sorted(os.listdir(f"{scratch}/t/snapshot")) == ["upto=2", "upto=4"]

@@ -27,8 +27,22 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Order],
 
 
 def sort_by_period(df: DataFrame, period: str) -> DataFrame:
-    """Global ascending sort on a period label; label order is time order."""
-    return df.orderBy(F.col(period).asc())
+    """Ascending sort of a report on its period label; label order is time order.
+
+    See :func:`sort_report`.
+    """
+    return sort_report(df, F.col(period).asc())
+
+
+def sort_report(df: DataFrame, *orders: Order) -> DataFrame:
+    """Sort a report whose rows are bounded by its periods and keys, never by the number of trips.
+
+    The rows are gathered into one partition and sorted there.  A global
+    ``orderBy`` would first sample its input to choose range boundaries; for an
+    aggregated result that pass costs more than the sort, and the aggregation
+    before the gather stays parallel.  Use ``sort_multi_key`` for large outputs.
+    """
+    return df.repartition(1).sortWithinPartitions(*orders)
 
 
 def sort_multi_key(df: DataFrame, *orders: Order) -> DataFrame:

@@ -46,7 +46,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     def index(label: str):
         return F.substring(label, 1, 4).cast("bigint") * 12 + F.substring(label, 6, 2).cast("bigint")
 
-    return counts.withColumn("months_late", index("file_month") - index("pickup_month")).orderBy(
+    return counts.withColumn("months_late", index("file_month") - index("pickup_month")).repartition(1).sortWithinPartitions(
         "file_month", "pickup_month")
 
 
@@ -75,7 +75,7 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("trips"))
               .withColumn("month_id", month_label("month_id")))
     known = broadcast_if_small(zones.select("zone_id"))
-    return counts.join(known, "zone_id", "left_anti").select("month_id", "role", "zone_id", "trips").orderBy(
+    return counts.join(known, "zone_id", "left_anti").select("month_id", "role", "zone_id", "trips").repartition(1).sortWithinPartitions(
         "month_id", "role", "zone_id")
 
 
@@ -92,7 +92,7 @@ def period_hours(spark: SparkSession, start: str = PERIOD_START, end: str = PERI
 
 def hours_without_pickups(trips: DataFrame) -> DataFrame:
     seen = trips.select(hour_bucket("pickup_ts").alias("hour")).distinct()
-    return period_hours(trips.sparkSession).join(seen, "hour", "left_anti").orderBy("hour")
+    return period_hours(trips.sparkSession).join(seen, "hour", "left_anti").repartition(1).sortWithinPartitions("hour")
 
 
 def empty_hours(spark: SparkSession, tables_dir: str) -> DataFrame:

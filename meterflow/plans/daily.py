@@ -104,7 +104,7 @@ gathered AS (
   FROM labelled
   GROUP BY day
 )
-SELECT day,
+SELECT /*+ REPARTITION(1) */ day,
        try_element_at(top, 1).label AS D01, try_element_at(top, 2).label AS D02, try_element_at(top, 3).label AS D03,
        try_element_at(top, 4).label AS D04, try_element_at(top, 5).label AS D05,
        try_element_at(top, 1).avg_pax AS avg_pax_D01, try_element_at(top, 2).avg_pax AS avg_pax_D02,
@@ -117,7 +117,7 @@ SELECT day,
        try_element_at(top, 3).stddev_fare AS avg_stddev_D03, try_element_at(top, 4).stddev_fare AS avg_stddev_D04,
        try_element_at(top, 5).stddev_fare AS avg_stddev_D05
 FROM gathered
-ORDER BY day
+SORT BY day
 """
 
 

@@ -199,13 +199,14 @@ shaped AS (
          transform(zones, z -> concat(CAST(z.pu_location_id AS STRING), ':', format_string('%.6f', z.n / trips))) AS percs_array
   FROM hours
 )
-SELECT substring(CAST(TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS INT)) AS STRING), 1, 13)
+SELECT /*+ REPARTITION(1) */
+       substring(CAST(TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS INT)) AS STRING), 1, 13)
          AS timestamp,
        avg_tip, stddev_tip, p.payment_type AS most_popular_payment,
        CAST(percs_array AS STRING) AS trips_distribution, percs_array
 FROM shaped
 LATERAL VIEW explode(filter(payments, x -> x.n = array_max(transform(payments, y -> y.n)))) t AS p
-ORDER BY timestamp, most_popular_payment
+SORT BY timestamp, most_popular_payment
 """
 
 

@@ -41,9 +41,11 @@ def write_monthly_tip_ratio(report: DataFrame, text_path: str, report_path: str,
     sink_documents(report, documents_path)
 
 
-# The monthly report written as Spark SQL over the view ``trips``.
+# The monthly report written as Spark SQL over the view ``trips``.  The result has
+# one row per month, so it is gathered into one partition and sorted there.
 MONTHLY_TIP_RATIO_SPARK_SQL = """
-SELECT format_string('%04d/%02d', month_key DIV 100, month_key % 100) AS date, tips_percentage, trips_number
+SELECT /*+ REPARTITION(1) */
+       format_string('%04d/%02d', month_key DIV 100, month_key % 100) AS date, tips_percentage, trips_number
 FROM (
   SELECT year(dropoff_ts) * 100 + month(dropoff_ts) AS month_key,
          try_divide(sum(tip_amount), sum(total_amount) - sum(tolls_amount)) AS tips_percentage,
@@ -52,7 +54,7 @@ FROM (
   WHERE payment_type = 1
   GROUP BY 1
 )
-ORDER BY date
+SORT BY date
 """
 
 

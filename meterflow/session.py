@@ -41,3 +41,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def recommended_conf(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings for running the jobs over very large trip tables.
+
+    Adaptive execution re-plans at stage boundaries: it coalesces small shuffle
+    partitions, turns joins with a small measured side into broadcasts and
+    splits skewed partitions.  Shuffle partitions start high and are coalesced
+    down; input splits and the advisory partition size are 256 MiB.  Streaming
+    state lives in RocksDB, so large state spills to local disk and
+    checkpoints incrementally.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

@@ -80,15 +80,25 @@ def load_clean_trips(spark: SparkSession, paths: Sequence[str], start: str = PER
 
 
 def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str = PERIOD_START,
-                 end: str = PERIOD_END, quarantine: str | None = None, mode: str = "overwrite") -> None:
+                 end: str = PERIOD_END, quarantine: str | None = None, mode: str = "overwrite",
+                 files_per_month: int | None = None) -> None:
     """Validate, merge and clean the raw files and store the clean table as Parquet.
 
     The table is partitioned by drop-off month and replaced as a whole, so a rerun
     after a failure leaves the same table.  With ``quarantine`` the rejected rows
     are written there as well.
+
+    By default each scan task writes its own rows, with no shuffle; as monthly
+    files arrive mostly whole, a task writes mostly one month.  ``files_per_month``
+    instead shuffles the rows into that many files per month, spread by each
+    row's position in its input split, so that neither a month nor a group of
+    identical copies lands on a single task.
     """
     raw = read_raw_trips(spark, *paths)
     clean = clean_rows(raw, start, end).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
+    if files_per_month:
+        spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_month))
+        clean = clean.repartition(F.col(PARTITION_COLUMN), spread)
     clean.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(out)
     if quarantine is not None:
         quarantine_rows(raw, start, end).write.mode(mode).partitionBy("file_month").parquet(quarantine)

@@ -155,3 +155,21 @@ def test_sinks_can_refuse_to_replace(spark, scratch):
 def test_report_lines_file_is_one_file(spark, scratch, small):
     daily.write_report_lines(daily.daily_report_lines(spark, small), f"{scratch}/one")
     assert len([n for n in os.listdir(f"{scratch}/one") if n.startswith("part-")]) == 1
+
+
+def test_ingest_can_write_a_fixed_number_of_files_per_month(spark, scratch):
+    raw = raw_rows(spark, HAND_CASE * 3)
+    tables = write_tables(spark, f"{scratch}/tables", raw, synthetic_zones(spark))
+    ingest_trips(spark, [f"{tables}/trip_records.parquet"], f"{scratch}/clean", files_per_month=2)
+    assert read_clean_table(spark, f"{scratch}/clean").count() == 18
+    for month in os.listdir(f"{scratch}/clean"):
+        if month.startswith("dropoff_month="):
+            parts = [n for n in os.listdir(f"{scratch}/clean/{month}") if n.startswith("part-")]
+            assert 1 <= len(parts) <= 2
+
+
+def test_recommended_conf_is_accepted(spark):
+    from meterflow.session import recommended_conf
+
+    conf = recommended_conf(64)
+    assert conf["spark.sql.shuffle.partitions"] == "64" and conf["spark.sql.adaptive.enabled"] == "true"

@@ -132,7 +132,7 @@ def test_pagerank_matches_power_iteration(spark):
     # A made-up weighted graph with a self-loop and a sink (node 4).
     edges = [(1, 2, 3.0), (2, 3, 1.0), (3, 1, 2.0), (1, 3, 1.0), (2, 2, 1.0), (3, 4, 1.0), (5, 1, 1.0)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint, w double")
-    got = {r.node: r.score for r in pagerank(df, tol=1e-12).collect()}
+    got = {r.node: r.score for r in pagerank(df, rel_error=1e-9).collect()}
     nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)

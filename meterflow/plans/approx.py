@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import day_bucket, duration_seconds, month_key, month_label
+from meterflow.operators.ranking import sort_report
 from meterflow.operators.sketches import frequent_items
 from meterflow.plans import inputs
 
@@ -15,7 +16,7 @@ def approx_distinct_by_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     return trips.groupBy(day_bucket("dropoff_ts").alias("day")).agg(
         F.approx_count_distinct("pu_location_id", rsd).alias("est_pickup_zones"),
         F.approx_count_distinct(F.struct("pu_location_id", "do_location_id"), rsd).alias("est_pairs"),
-    ).repartition(1).sortWithinPartitions("day")
+    ).transform(sort_report, "day")
 
 
 def approx_daily_distinct_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame
     out = trips.groupBy(month_key("dropoff_ts").alias("_m")).agg(
         F.count(F.lit(1)).alias("trips"), q.alias("_q"))
     return out.select(month_label("_m").alias("month_id"), "trips", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90"),
-                      F.col("_q")[2].alias("fare_p99")).repartition(1).sortWithinPartitions("month_id")
+                      F.col("_q")[2].alias("fare_p99")).transform(sort_report, "month_id")
 
 
 def approx_fare_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def approx_duration_quantiles(trips: DataFrame, accuracy: int = 1_000) -> DataFr
     d = duration_seconds("pickup_ts", "dropoff_ts")
     out = trips.groupBy(day_bucket("dropoff_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"), F.percentile_approx(d, [0.5, 0.9], accuracy).alias("_q"))
-    return out.select("day", "trips", F.col("_q")[0].alias("median_s"), F.col("_q")[1].alias("p90_s")).repartition(1).sortWithinPartitions("day")
+    return out.select("day", "trips", F.col("_q")[0].alias("median_s"), F.col("_q")[1].alias("p90_s")).transform(sort_report, "day")
 
 
 def approx_duration_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def heavy_destinations(trips: DataFrame, phi: float = 0.01, counters: int = 100)
     rows = trips.select(day_bucket("dropoff_ts").alias("day"), "do_location_id")
     hh = frequent_items(rows, ["day"], "do_location_id", counters, "est_trips", "n")
     return hh.where(F.col("est_trips") > F.col("n") * F.lit(phi)).select(
-        "day", "do_location_id", "est_trips").repartition(1).sortWithinPartitions("day", F.col("est_trips").desc(), "do_location_id")
+        "day", "do_location_id", "est_trips").transform(sort_report, "day", F.col("est_trips").desc(), "do_location_id")
 
 
 def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:

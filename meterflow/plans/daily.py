@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.text import format_fixed
 from meterflow.functions.time import day_bucket, month_key, month_label
 from meterflow.operators.joins import attach_group_mean, lookup_zone, zone_labels
-from meterflow.operators.ranking import sort_by_period, top_k_per_group
+from meterflow.operators.ranking import sort_by_period, sort_report, top_k_per_group
 from meterflow.operators.reshape import pivot_ranked
 from meterflow.plans import inputs
 from meterflow.sources.sinks import sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
@@ -33,7 +33,7 @@ def destination_stats(trips: DataFrame) -> DataFrame:
 
 
 def daily_destination_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return destination_stats(inputs.clean_trips(spark, tables_dir)).repartition(1).sortWithinPartitions("day", "do_location_id")
+    return destination_stats(inputs.clean_trips(spark, tables_dir)).transform(sort_report, "day", "do_location_id")
 
 
 def top_destinations_long(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -46,7 +46,7 @@ def top_destinations_long(trips: DataFrame, zones: DataFrame, k: int = TOP_K) ->
 
 def daily_top_destinations_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_destinations_long(inputs.clean_trips(spark, tables_dir),
-                                 inputs.zones(spark, tables_dir)).repartition(1).sortWithinPartitions("day", "rank")
+                                 inputs.zones(spark, tables_dir)).transform(sort_report, "day", "rank")
 
 
 DAILY_MEASURES = [("label", "DO{i}"), ("avg_pax", "avg_pax_DO{i}"), ("avg_fare", "avg_fare_DO{i}"),
@@ -143,7 +143,7 @@ def report_lines(report_sql: DataFrame) -> DataFrame:
         c = F.col(name)
         fields.append(F.coalesce(c if name.startswith("D0") else format_fixed(c, 6), F.lit("")))
     line = F.concat_ws(";", F.col("day").cast("string"), *fields)
-    return report_sql.select("day", line.alias("line")).repartition(1).sortWithinPartitions("day")
+    return report_sql.select("day", line.alias("line")).transform(sort_report, "day")
 
 
 def daily_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def write_report_lines(lines: DataFrame, path: str, mode: str = "overwrite") ->
     body = lines.select(F.col("line").alias("value"), F.lit(1).alias("_o"), F.col("day").alias("_d"))
     header = header.withColumn("_d", F.lit(None).cast("date"))
     # Sort first, then gather the sorted partitions, in order, into one file.
-    out = header.unionByName(body).repartition(1).sortWithinPartitions("_o", "_d").select("value").coalesce(1)
+    out = header.unionByName(body).transform(sort_report, "_o", "_d").select("value").coalesce(1)
     out.write.mode(mode).text(path)
 
 
@@ -199,7 +199,7 @@ def top5_frequency(trips: DataFrame, k: int = TOP_K) -> DataFrame:
         F.count(F.lit(1)).alias("days_in_top5"),
         F.count_if(F.col("rank") == 1).alias("days_first"),
         F.min("rank").alias("best_rank"),
-    ).repartition(1).sortWithinPartitions("do_location_id")
+    ).transform(sort_report, "do_location_id")
 
 
 def top_destination_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def top_destination_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 def label_duplicates(zones: DataFrame) -> DataFrame:
     labels = zone_labels(zones)
     return (labels.groupBy("label").agg(F.array_sort(F.collect_list("zone_id")).alias("ids"))
-            .where(F.size("ids") > 1).repartition(1).sortWithinPartitions("label"))
+            .where(F.size("ids") > 1).transform(sort_report, "label"))
 
 
 def duplicate_zone_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def passenger_mix(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"))
     w = Window.partitionBy("day")
     return counts.select("day", "passenger_count", "trips", (F.col("trips") / F.sum("trips").over(w)).alias("share"),
-                         "avg_fare").repartition(1).sortWithinPartitions("day", "passenger_count")
+                         "avg_fare").transform(sort_report, "day", "passenger_count")
 
 
 def passenger_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def rolling_daily_trips(trips: DataFrame, days: int = 7) -> DataFrame:
     # A range frame over the day number: days without trips have no row and do not count.
     w = Window.orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
     return per_day.select("day", "trips", F.avg("trips").over(w).alias("avg_7d"),
-                          F.count(F.lit(1)).over(w).alias("days_in_window")).repartition(1).sortWithinPartitions("day")
+                          F.count(F.lit(1)).over(w).alias("days_in_window")).transform(sort_report, "day")
 
 
 def daily_trips_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def daily_trips_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_to_date(trips: DataFrame) -> DataFrame:
     per_day = trips.groupBy(day_bucket("dropoff_ts").alias("day")).agg(F.sum("total_amount").alias("revenue"))
     w = Window.partitionBy(F.trunc("day", "month")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return per_day.select("day", "revenue", F.sum("revenue").over(w).alias("month_to_date")).repartition(1).sortWithinPartitions("day")
+    return per_day.select("day", "revenue", F.sum("revenue").over(w).alias("month_to_date")).transform(sort_report, "day")
 
 
 def cumulative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def distinct_zones_by_day(trips: DataFrame) -> DataFrame:
         F.count_distinct("pu_location_id").alias("pickup_zones"),
         F.count_distinct("do_location_id").alias("dropoff_zones"),
         F.count_distinct("pu_location_id", "do_location_id").alias("pairs"),
-    ).repartition(1).sortWithinPartitions("day")
+    ).transform(sort_report, "day")
 
 
 def daily_distinct_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def airport_by_day(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(F.col("from_air") & F.col("to_air")).alias("both_ways"),
         F.avg(F.when(either, F.col("total_amount"))).alias("avg_total"),
         F.sum(F.when(either, F.col("airport_fee"))).alias("fee_sum"),
-    ).repartition(1).sortWithinPartitions("day")
+    ).transform(sort_report, "day")
 
 
 def airport_trips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +314,7 @@ def exact_duration_quantiles(trips: DataFrame, qs: tuple[float, ...] = (0.5, 0.9
     for q, name in zip(qs, names):
         pos = F.ceil(F.col("n") * F.lit(q))
         aggs.append(F.min(F.when(F.col("cum") >= pos, F.col("d"))).alias(name))
-    return cum.groupBy("day").agg(*aggs).repartition(1).sortWithinPartitions("day")
+    return cum.groupBy("day").agg(*aggs).transform(sort_report, "day")
 
 
 def daily_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ GROUP BY ROLLUP (month_id, day)
 def revenue_rollup_report(trips: DataFrame) -> DataFrame:
     out = revenue_grouping_sets(trips)
     level = F.when(F.col("level_bits") == 0, 0).when(F.col("level_bits") == 1, 1).otherwise(2).cast("bigint")
-    return out.select("month_id", "day", level.alias("level"), "trips", "revenue", "tips").repartition(1).sortWithinPartitions(
+    return out.select("month_id", "day", level.alias("level"), "trips", "revenue", "tips").transform(sort_report, 
         "level", "month_id", "day")
 
 

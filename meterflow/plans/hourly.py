@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.text import decode_pairs, format_fixed
 from meterflow.functions.time import hour_key, hour_label
 from meterflow.operators.aggregates import group_mode
-from meterflow.operators.ranking import sort_by_period
+from meterflow.operators.ranking import sort_by_period, sort_report
 from meterflow.plans import inputs
 from meterflow.schema import ZONE_DOMAIN
 from meterflow.sources.sinks import report_frame, sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
@@ -116,7 +116,7 @@ def zone_shares_by_hour(trips: DataFrame) -> DataFrame:
     w = Window.partitionBy("hour")
     return (counts.withColumn("hour_trips", F.sum("trips").over(w))
             .withColumn("share", F.col("trips") / F.col("hour_trips"))
-            .repartition(1).sortWithinPartitions("hour", "pu_location_id"))
+            .transform(sort_report, "hour", "pu_location_id"))
 
 
 def hourly_zone_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def share_maps_by_hour(trips: DataFrame) -> DataFrame:
         F.sum("n").alias("trips"),
     )
     return per_hour.select(hour_label("hour").alias("hour"),
-                           decode_pairs(encoded_shares(F.col("zones"), F.col("trips"))).alias("shares")).repartition(1).sortWithinPartitions("hour")
+                           decode_pairs(encoded_shares(F.col("zones"), F.col("trips"))).alias("shares")).transform(sort_report, "hour")
 
 
 def hourly_zone_share_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def tip_stats_by_hour(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.avg("tip_amount").alias("avg_tip"),
         F.stddev_pop("tip_amount").alias("stddev_tip"),
-    ).select(hour_label("_h").alias("hour"), "trips", "avg_tip", "stddev_tip").repartition(1).sortWithinPartitions("hour")
+    ).select(hour_label("_h").alias("hour"), "trips", "avg_tip", "stddev_tip").transform(sort_report, "hour")
 
 
 def hourly_tip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def hourly_tip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_payment_by_hour(trips: DataFrame) -> DataFrame:
     hours = trips.select(hour_key("pickup_ts").alias("hour"), "payment_type")
     mode = group_mode(hours, ["hour"], "payment_type", count_as="payment_trips")
-    return mode.withColumn("hour", hour_label("hour")).repartition(1).sortWithinPartitions("hour")
+    return mode.withColumn("hour", hour_label("hour")).transform(sort_report, "hour")
 
 
 def hourly_top_payment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from meterflow.functions.time import hour_of_day, month_key, month_label, month_
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.filters import filter_payment
 from meterflow.operators.joins import lookup_payment
-from meterflow.operators.ranking import sort_by_period
+from meterflow.operators.ranking import sort_by_period, sort_report
 from meterflow.plans import inputs
 from meterflow.schema import CARD, PERIOD_MONTHS
 from meterflow.sources.sinks import sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
@@ -112,7 +112,7 @@ def tip_ratio_as_of_file(trips_with_file: DataFrame, as_of_months: list[str] = P
             F.try_divide(F.sum("tips"), F.sum("totals") - F.sum("tolls")).alias("tip_percentage"),
             F.sum("n").alias("trips_number"),
         )
-        .repartition(1).sortWithinPartitions("as_of", "month_id")
+        .transform(sort_report, "as_of", "month_id")
     )
 
 
@@ -132,7 +132,7 @@ def trip_counts_named(trips: DataFrame) -> DataFrame:
         "month_id",
         month_name(F.substring("month_id", 6, 2).cast("int")).alias("month_name"),
         "trips", "revenue", "card_trips",
-    ).repartition(1).sortWithinPartitions("month_id")
+    ).transform(sort_report, "month_id")
 
 
 def monthly_trip_counts_named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def payment_mix(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     w = Window.partitionBy("month_id")
     shares = counts.withColumn("share", F.col("trips") / F.sum("trips").over(w))
     labelled = lookup_payment(shares, "payment_type", payment_types)
-    return labelled.select("month_id", "payment_type", "label", "trips", "share", "avg_total").repartition(1).sortWithinPartitions(
+    return labelled.select("month_id", "payment_type", "label", "trips", "share", "avg_total").transform(sort_report, 
         "month_id", "payment_type"
     )
 
@@ -169,7 +169,7 @@ def tip_ratio_buckets(trips: DataFrame, per_unit: int = 20, top: float = 0.5) ->
         .groupBy("month_id", "bucket")
         .agg(F.count(F.lit(1)).alias("trips"))
         .withColumn("month_id", month_label("month_id"))
-        .repartition(1).sortWithinPartitions("month_id", "bucket")
+        .transform(sort_report, "month_id", "bucket")
     )
 
 
@@ -185,7 +185,7 @@ def fees_by_month(trips: DataFrame) -> DataFrame:
     for name, col in fees:
         aggs += [F.sum(col).alias(f"{name}_sum"), F.count_if(F.col(col) > 0).alias(f"{name}_trips")]
     return trips.groupBy(month_key("dropoff_ts").alias("month_id")).agg(*aggs).withColumn(
-        "month_id", month_label("month_id")).repartition(1).sortWithinPartitions("month_id")
+        "month_id", month_label("month_id")).transform(sort_report, "month_id")
 
 
 def surcharge_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def tip_ratio_by_month_and_hour(trips: DataFrame) -> DataFrame:
         .agg(ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_ratio"),
              F.count(F.lit(1)).alias("trips"))
         .withColumn("month_id", month_label("month_id"))
-        .repartition(1).sortWithinPartitions("month_id", "hour_of_day")
+        .transform(sort_report, "month_id", "hour_of_day")
     )
 
 
@@ -222,7 +222,7 @@ def sampled_tip_ratio(trips: DataFrame, fraction: float = 0.01, seed: int = 17)
         .agg(ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_ratio"),
              F.round(F.count(F.lit(1)) * F.lit(scale)).cast("bigint").alias("est_trips"))
         .withColumn("month_id", month_label("month_id"))
-        .repartition(1).sortWithinPartitions("month_id")
+        .transform(sort_report, "month_id")
     )
 
 

@@ -15,7 +15,7 @@ from meterflow.functions.time import (
     weekday,
 )
 from meterflow.operators.joins import broadcast_if_small, lookup_zone
-from meterflow.operators.ranking import top_k_per_group
+from meterflow.operators.ranking import sort_report, top_k_per_group
 from meterflow.plans import inputs
 from meterflow.schema import PERIOD_MONTHS
 
@@ -25,7 +25,7 @@ def heatmap(trips: DataFrame) -> DataFrame:
     h = hour_of_day("pickup_ts")
     rows = trips.select("pu_location_id", h.alias("_h"))
     cols = [F.count_if(F.col("_h") == i).alias(f"h{i:02d}") for i in range(24)]
-    return rows.groupBy("pu_location_id").agg(*cols, F.count(F.lit(1)).alias("total")).repartition(1).sortWithinPartitions("pu_location_id")
+    return rows.groupBy("pu_location_id").agg(*cols, F.count(F.lit(1)).alias("total")).transform(sort_report, "pu_location_id")
 
 
 def zone_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def speed_profile(trips: DataFrame, min_s: int = 60, max_s: int = 14_400, max_mi
     return ok.groupBy("month_id", "hour_of_day").agg(
         F.count(F.lit(1)).alias("trips"),
         (F.sum("trip_distance") / F.sum("d") * 3600).alias("mph"),
-    ).withColumn("month_id", month_label("month_id")).repartition(1).sortWithinPartitions("month_id", "hour_of_day")
+    ).withColumn("month_id", month_label("month_id")).transform(sort_report, "month_id", "hour_of_day")
 
 
 def hourly_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def monthly_growth(trips: DataFrame, first_month: str = PERIOD_MONTHS[0]) -> Dat
         "pu_location_id", month_label("_m").alias("month_id"), "trips", prev_trips.cast("bigint").alias("prev_trips"),
     ).withColumn(
         "growth", F.try_divide(F.col("trips") - F.col("prev_trips"), F.col("prev_trips"))
-    ).withColumn("growth", F.when(F.col("prev_trips") != 0, F.col("growth"))).repartition(1).sortWithinPartitions("pu_location_id", "month_id")
+    ).withColumn("growth", F.when(F.col("prev_trips") != 0, F.col("growth"))).transform(sort_report, "pu_location_id", "month_id")
 
 
 def zone_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def idle_zones(trips: DataFrame, zones: DataFrame, months: list[str] = PERIOD_MO
     grid = zones.select(F.explode(F.array(*[F.lit(k) for k in keys])).alias("_m"), "zone_id")
     seen = trips.select(month_key("dropoff_ts").alias("_m"), F.col("pu_location_id").alias("zone_id")).distinct()
     idle = grid.join(seen, ["_m", "zone_id"], "left_anti")
-    return idle.select(month_label("_m").alias("month_id"), "zone_id").repartition(1).sortWithinPartitions("month_id", "zone_id")
+    return idle.select(month_label("_m").alias("month_id"), "zone_id").transform(sort_report, "month_id", "zone_id")
 
 
 def idle_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def top_pickup_zones(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFra
     counts = counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("month_id")))
     ranked = top_k_per_group(counts, ["month_id"], [F.col("trips").desc(), F.col("pu_location_id").asc()], k)
     return lookup_zone(ranked, "pu_location_id", zones).select(
-        "month_id", "rank", "pu_location_id", "label", "trips", "share").repartition(1).sortWithinPartitions("month_id", "rank")
+        "month_id", "rank", "pu_location_id", "label", "trips", "share").transform(sort_report, "month_id", "rank")
 
 
 def top_pickup_zones_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def week_profile(trips: DataFrame) -> DataFrame:
         F.avg("tip_amount").alias("avg_tip"),
     ).select("weekday", "hour_of_day", "trips", "hours_seen",
              (F.col("trips") / F.col("hours_seen")).alias("avg_trips_per_hour"), "avg_tip"
-             ).repartition(1).sortWithinPartitions("weekday", "hour_of_day")
+             ).transform(sort_report, "weekday", "hour_of_day")
 
 
 def hour_of_week_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def fare_per_mile(trips: DataFrame) -> DataFrame:
     return ok.groupBy("pu_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
         (F.sum("fare_amount") / F.sum("trip_distance")).alias("fare_per_mile"),
-    ).repartition(1).sortWithinPartitions("pu_location_id")
+    ).transform(sort_report, "pu_location_id")
 
 
 def fare_per_mile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def vendor_summary(trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"),
         F.avg("trip_distance").alias("avg_distance"),
         (F.count_if(stored) / F.count(F.lit(1))).alias("stored_share"),
-    ).withColumn("month_id", month_label("month_id")).repartition(1).sortWithinPartitions("vendor_id", "month_id")
+    ).withColumn("month_id", month_label("month_id")).transform(sort_report, "vendor_id", "month_id")
 
 
 def vendor_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def peak_hours(trips: DataFrame, k: int = 10) -> DataFrame:
     # Keys order like their labels, so the ranking runs on the integer keys.
     ranked = top_k_per_group(counts, ["month_id"], [F.col("trips").desc(), F.col("hour").asc()], k)
     return ranked.select(month_label("month_id").alias("month_id"), "rank", hour_label("hour").alias("hour"),
-                         "trips").repartition(1).sortWithinPartitions("month_id", "rank")
+                         "trips").transform(sort_report, "month_id", "rank")
 
 
 def peak_hours_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

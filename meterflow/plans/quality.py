@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, month_key, month_label, ntz_literal
 from meterflow.operators.filters import first_rows_by_time
 from meterflow.operators.joins import attach_group_stats, broadcast_if_small
+from meterflow.operators.ranking import sort_report
 from meterflow.operators.sets import distinct_rows, repeated_rows
 from meterflow.plans import inputs
 from meterflow.schema import CLEAN_COLUMNS, PERIOD_END, PERIOD_START, RAW_COLUMNS
@@ -46,7 +47,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     def index(label: str):
         return F.substring(label, 1, 4).cast("bigint") * 12 + F.substring(label, 6, 2).cast("bigint")
 
-    return counts.withColumn("months_late", index("file_month") - index("pickup_month")).repartition(1).sortWithinPartitions(
+    return counts.withColumn("months_late", index("file_month") - index("pickup_month")).transform(sort_report, 
         "file_month", "pickup_month")
 
 
@@ -75,7 +76,7 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("trips"))
               .withColumn("month_id", month_label("month_id")))
     known = broadcast_if_small(zones.select("zone_id"))
-    return counts.join(known, "zone_id", "left_anti").select("month_id", "role", "zone_id", "trips").repartition(1).sortWithinPartitions(
+    return counts.join(known, "zone_id", "left_anti").select("month_id", "role", "zone_id", "trips").transform(sort_report, 
         "month_id", "role", "zone_id")
 
 
@@ -92,7 +93,7 @@ def period_hours(spark: SparkSession, start: str = PERIOD_START, end: str = PERI
 
 def hours_without_pickups(trips: DataFrame) -> DataFrame:
     seen = trips.select(hour_bucket("pickup_ts").alias("hour")).distinct()
-    return period_hours(trips.sparkSession).join(seen, "hour", "left_anti").repartition(1).sortWithinPartitions("hour")
+    return period_hours(trips.sparkSession).join(seen, "hour", "left_anti").transform(sort_report, "hour")
 
 
 def empty_hours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.time import day_bucket, hour_bucket, month_bucket
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.joins import lookup_zone
-from meterflow.operators.ranking import top_k_per_group
+from meterflow.operators.ranking import sort_report, top_k_per_group
 from meterflow.schema import CARD, RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_table
 from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable, path_exists
@@ -70,7 +70,7 @@ def run_monthly_tip_ratio(spark: SparkSession, landing: str, result: str, checkp
 
 def read_monthly_tip_ratio(spark: SparkSession, result: str) -> DataFrame:
     return ReplacingTable(result, ["month_id"]).read(spark).select(
-        "month_id", "tip_percentage", "trips_number").repartition(1).sortWithinPartitions("month_id")
+        "month_id", "tip_percentage", "trips_number").transform(sort_report, "month_id")
 
 
 def run_hourly_zone_profile(spark: SparkSession, landing: str, result: str, checkpoint: str,
@@ -102,7 +102,7 @@ def read_hourly_zone_profile(spark: SparkSession, result: str) -> DataFrame:
     return staged.select(
         "hour", "pu_location_id", "trips", "hour_trips", (F.col("trips") / F.col("hour_trips")).alias("share"),
         "avg_tip", F.sqrt(F.greatest(m2 / F.col("hour_trips"), F.lit(0.0))).alias("stddev_tip"),
-    ).repartition(1).sortWithinPartitions("hour", "pu_location_id")
+    ).transform(sort_report, "hour", "pu_location_id")
 
 
 def _rank_days(stats: DataFrame, zones: DataFrame, k: int) -> DataFrame:
@@ -141,7 +141,7 @@ def run_daily_top_destinations(spark: SparkSession, landing: str, zones: DataFra
 
 
 def read_daily_top_destinations(spark: SparkSession, result: str) -> DataFrame:
-    return ReplacingTable(f"{result}/top", ["day"]).read(spark).repartition(1).sortWithinPartitions("day", "rank")
+    return ReplacingTable(f"{result}/top", ["day"]).read(spark).transform(sort_report, "day", "rank")
 
 
 def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,

@@ -18,10 +18,15 @@ from pyspark.sql import types as T
 from meterflow.functions.text import format_fixed
 
 
+# Spark's CSV writer trims leading and trailing spaces by default; zone names carry such spaces.
+_UNCHANGED_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def sink_csv(df: DataFrame, path: str, single_file: bool = True, sep: str = ",", mode: str = "overwrite") -> None:
     """Comma-separated file(s) with a header, replacing earlier output."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    (out.write.mode(mode).option("header", True).option("sep", sep)
+     .options(**_UNCHANGED_TEXT).csv(path))
 
 
 def _fixed_columns(df: DataFrame, decimals: int | None, exclude: Sequence[str]) -> list[Column]:
@@ -54,7 +59,7 @@ def sink_report_csv(df: DataFrame, path: str, headers: Sequence[str] | None = No
     """
     out = report_frame(df, headers, decimals, exclude)
     (out.coalesce(1).write.mode(mode).option("header", True).option("sep", ";")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "").options(**_UNCHANGED_TEXT).csv(path))
 
 
 def sink_text(df: DataFrame, path: str, line: Column, mode: str = "overwrite") -> None:

@@ -173,3 +173,12 @@ def test_recommended_conf_is_accepted(spark):
 
     conf = recommended_conf(64)
     assert conf["spark.sql.shuffle.partitions"] == "64" and conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_report_writers_keep_label_text(spark, scratch):
+    # Made-up labels with the padding and tab that zone names can carry.
+    df = spark.createDataFrame([(" Lead,Zone  X,Core ", 1.5), ("Tab\tName,,", None)], "label string, v double")
+    sink_report_csv(df, f"{scratch}/r", ["label", "v"])
+    sink_csv(df, f"{scratch}/c")
+    assert _lines(f"{scratch}/r")[1:] == [" Lead,Zone  X,Core ;1.5", "Tab\tName,,;"]
+    assert _lines(f"{scratch}/c")[1] == '" Lead,Zone  X,Core ",1.5'

@@ -74,6 +74,9 @@ def sink_documents(df: DataFrame, target: str, format: str = "json", mode: str =
     ``options`` (for example a document-store format with its collection option).
     """
     writer = df.write.mode(mode).format(format)
+    if format == "json":
+        # Every document carries every field, null or not.
+        writer = writer.option("ignoreNullFields", "false")
     for k, v in options.items():
         writer = writer.option(k, v)
     if format in ("json", "parquet", "csv", "text", "orc"):

@@ -110,6 +110,7 @@ def test_generic_sinks(spark, scratch):
     assert _lines(f"{scratch}/rep") == ["key;value", "a;1.500000", "b;"]
     assert sorted(_lines(f"{scratch}/txt")) == ["(a,(1.5))", "(b,(null))"]
     assert spark.read.json(f"{scratch}/docs").count() == 2
+    assert sorted(_lines(f"{scratch}/docs")) == ['{"k":"a","v":1.5}', '{"k":"b","v":null}']
 
 
 def test_ingest_job_writes_partitioned_table_and_reruns_cleanly(spark, scratch):

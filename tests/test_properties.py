@@ -183,3 +183,28 @@ def test_broadcast_only_below_the_bound(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in plain
+
+
+def test_zone_flow_rank_matches_dense_power_iteration(spark, small):
+    from meterflow.plans.sql import reference_sql
+    from tests.compare import duck_connection
+
+    con = duck_connection(small)
+    clean = reference_sql()["ingest_trips"]
+    edges = con.execute(f"SELECT pu_location_id, do_location_id, count(*) FROM ({clean}) GROUP BY 1, 2").fetchall()
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    idx = {z: i for i, z in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for a, b, w in edges:
+        m[idx[b], idx[a]] += w
+    out = m.sum(axis=0)
+    for j in range(n):
+        m[:, j] = m[:, j] / out[j] if out[j] > 0 else 1.0 / n
+    x = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        x = 0.15 / n + 0.85 * m @ x
+    got = {r.zone_id: r.score for r in graph.zone_flow_rank(spark, small).collect()}
+    assert set(got) == set(nodes)
+    for z in nodes:
+        assert abs(got[z] - x[idx[z]]) <= 1e-6 * x[idx[z]]

@@ -50,3 +50,16 @@ def test_forecast_equals_brute_force_profile(spark):
     # Tuesdays 09:00: eight Tuesdays in the history, one pickup at zone 999.
     assert out[(999, "2022-02-01-09")].forecast == 1 / 8
     assert len([k for k in out if k[0] == 7]) == 4
+
+
+def test_each_hour_sits_in_its_nearest_cluster(spark, small):
+    import numpy as np
+
+    model, vectors = models.fit_share_clusters(inputs.clean_trips(spark, small))
+    centers = np.array(model.clusterCenters())
+    assigned = model.transform(vectors).select("features", "cluster").collect()
+    for r in assigned:
+        d = ((centers - r.features.toArray()) ** 2).sum(axis=1)
+        assert d[r.cluster] <= d.min() + 1e-12
+    # Shares of an hour sum to 1, less the share of pickup ids outside the 1..265 domain.
+    assert all(0.0 < r.features.toArray().sum() <= 1.0 + 1e-9 for r in assigned)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import duration_seconds, hour_bucket, month_bucket, month_key, month_label, ntz_literal
+from meterflow.functions.time import duration_seconds, hour_bucket, month_key, month_label, ntz_literal
 from meterflow.operators.filters import first_rows_by_time
 from meterflow.operators.joins import attach_group_stats, broadcast_if_small
 from meterflow.operators.ranking import sort_report
@@ -40,15 +40,23 @@ def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows(raw: DataFrame) -> DataFrame:
-    rows = raw.select("file_month", month_bucket("pickup_ts").alias("pickup_month"))
-    counts = rows.where(F.col("file_month") != F.col("pickup_month")).groupBy("file_month", "pickup_month").agg(
-        F.count(F.lit(1)).alias("rows"))
+    """Rows per (file month, pickup month) where the two differ, with the months between them.
+
+    Both months are compared as integer keys; only the aggregated rows get a
+    pickup-month label.  A file label that is not ``yyyy-MM`` counts as differing.
+    """
+    file_key = (F.substring("file_month", 1, 4).try_cast("int") * 100
+                + F.substring("file_month", 6, 2).try_cast("int"))
+    rows = raw.select("file_month", file_key.alias("_fk"), month_key("pickup_ts").alias("_pk"))
+    late = rows.where(F.col("_fk").isNull() | (F.col("_fk") != F.col("_pk")))
+    counts = late.groupBy("file_month", "_pk").agg(F.count(F.lit(1)).alias("rows"))
 
     def index(label: str):
-        return F.substring(label, 1, 4).cast("bigint") * 12 + F.substring(label, 6, 2).cast("bigint")
+        return F.substring(label, 1, 4).try_cast("bigint") * 12 + F.substring(label, 6, 2).try_cast("bigint")
 
-    return counts.withColumn("months_late", index("file_month") - index("pickup_month")).transform(sort_report, 
-        "file_month", "pickup_month")
+    labelled = counts.select("file_month", month_label("_pk").alias("pickup_month"), "rows")
+    return labelled.withColumn("months_late", index("file_month") - index("pickup_month")).transform(
+        sort_report, "file_month", "pickup_month")
 
 
 def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,6 +216,19 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", limits: Limits = Limits
     return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind}, {COLUMNS}")
 
 
+def drop_rejected(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs``, all columns included, that the rules keep."""
+    references = learn_references(docs, limits)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                yield piece.filter(pa.array(judge(TextBlock(piece.column(at)), references, limits)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its quality counts and verdict."""
     return apply_rules(spark.read.parquet(f"{tables_dir}/documents.parquet"))

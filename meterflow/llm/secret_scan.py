@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.joins import broadcast_if_small
 from meterflow.session import stored
 
 # Base kinds in report order: pattern, the group whose length counts, least length.
@@ -91,11 +92,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
-    linked = linked_parts(keyed, scope).withColumnsRenamed({"id": "__id", "digest": "__digest"})
+    linked = stored(linked_parts(keyed, scope), "linked-parts").withColumnsRenamed({"id": "__id", "digest": "__digest"})
     base = F.array_sort(F.concat(*[matches(text, k) for k in BASE]))
     return (
         docs.withColumns({"base": base, "__key": F.xxhash64(text)}).drop("linked")
-        .join(linked, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__digest")), "left")
+        .join(broadcast_if_small(linked), F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__digest")), "left")
         .withColumn("linked", F.array_sort(F.coalesce("linked", F.array().cast(SPAN))))
         .drop("__id", "__key", "__digest")
     )

@@ -10,9 +10,9 @@ boundary: with pivot set p taken from x, the triangle inequality d(x, y) >=
 documents are therefore enough, and rare shingles come first in that order, which
 keeps regions small.
 
-Each region is then joined recursively.  Its first document is the next pivot; the
-documents found within reach of it form a cell and need no comparison with each
-other to be in one group.  What remains is compared across cells, again inside
+Each region is then joined recursively.  Its most central document is the next
+pivot; the documents found within reach of it form a cell and need no comparison
+with each other to be in one group.  What remains is compared across cells, again inside
 windows from the set sizes and the number of shared pivots.
 """
 
@@ -165,9 +165,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     region = Window.partitionBy("key").orderBy("node")
     members = (
         named.select("node", "n", F.explode("lead").alias("key"))
-        .select("key", "node", "n", F.first("node").over(region).alias("pivot"), F.first("n").over(region).alias("pivot_n"),
-                F.lead("node").over(region).alias("next"))
-        .filter("(next is null or next != node) and (node != pivot or next is not null)").drop("next")
+        .select("key", "node", "n", F.first("node").over(region).alias("first"), F.lead("node").over(region).alias("next"))
+        .filter("(next is null or next != node) and (node != first or next is not null)").select("key", "node", "n")
     )
     members = stored(members, "regions")  # of two or more different sets
 
@@ -181,26 +180,29 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return (pairs.join(names.select(F.col("node").alias("x"), F.col("id").alias("a")), "x")
                 .join(names.select(F.col("node").alias("y"), F.col("id").alias("b")), "y"))
 
-    # A pair may meet under other pivots too, so a quarter of the shared shingles is enough to try it here.
+    # The pivot of a region is the member that shares most of its leading shingles: the original among its altered
+    # copies.  A pair may meet under other pivots too, so a quarter of the shared shingles is enough to try it here.
+    central = members.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
+    pivots = members.join(central, "node").groupBy("key").agg(F.max(F.struct("share", "node", "n")).alias("pivot"))
     cells = (
-        members.filter("node != pivot").groupBy(F.col("node").alias("x"), F.col("pivot").alias("y"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("pivot_n").alias("m"))
+        members.join(pivots, "key").filter("node != pivot.node").groupBy(F.col("node").alias("x"), F.col("pivot.node").alias("y"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("pivot.n").alias("m"))
         .filter(window("shared", "n", "m", 4))
     )
     links = stored(similar(by_id(cells), docs, percent), "links")
     groups = components(links)
 
     cell = names.join(groups, "id", "left").select("node", F.coalesce("component", "id").alias("cell"))
-    placed = stored(members.select("key", "node", "n").join(cell, "node"), "cells")
+    placed = members.join(cell, "node")
     largest = (
         placed.groupBy("key", "cell").agg(F.count(F.lit(1)).alias("size"))
         .groupBy("key").agg(F.max_by("cell", F.struct("size", "cell")).alias("main"), F.count(F.lit(1)).alias("cells"))
         .filter("cells > 1").select("key", "main")
     )
-    open_regions = placed.join(largest, "key")
-    outside = open_regions.filter("cell != main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("cell").alias("cx"))
+    unsettled = stored(placed.join(largest, "key"), "unsettled-regions")
+    outside = unsettled.filter("cell != main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("cell").alias("cx"))
     across = (
-        outside.join(open_regions.select("key", "main", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("cell").alias("cy")), "key")
+        outside.join(unsettled.select("key", "main", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("cell").alias("cy")), "key")
         .filter(f"cx != cy and (cy = main or x < y) and 100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
         .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         .agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("nx", "ny")).alias("n"), F.min(F.least("nx", "ny")).alias("m"))

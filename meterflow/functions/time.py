@@ -80,9 +80,11 @@ def utc_wall_clock(ts: ColumnOrName) -> Column:
 
     A ``timestamp_ntz`` input is only cut to whole seconds.
     """
-    instant = _col(ts).cast("timestamp")
-    whole = F.timestamp_seconds(F.floor(F.unix_micros(instant) / F.lit(1_000_000)))
-    return F.convert_timezone(None, F.lit("UTC"), whole)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall = duration_seconds(epoch, ts)
+    instant = F.floor(F.unix_micros(_col(ts).cast("timestamp")) / F.lit(1_000_000)).cast("bigint")
+    seconds = F.when(F.typeof(_col(ts)) == "timestamp_ntz", wall).otherwise(instant)
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
 _MONTH_NAMES = [

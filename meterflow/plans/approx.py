@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import day_bucket, duration_seconds, month_key, month_label
 from meterflow.operators.ranking import sort_report
-from meterflow.operators.sketches import frequent_items
 from meterflow.plans import inputs
 
 
@@ -50,17 +49,18 @@ def approx_duration_quantiles_daily(spark: SparkSession, tables_dir: str) -> Dat
     return approx_duration_quantiles(inputs.clean_trips(spark, tables_dir))
 
 
-def heavy_destinations(trips: DataFrame, phi: float = 0.01, counters: int = 100) -> DataFrame:
-    """Per drop-off day, destinations estimated above ``phi * n`` by a Misra-Gries summary.
+def heavy_destinations(trips: DataFrame, phi: float = 0.015, tracked: int = 1_000) -> DataFrame:
+    """Per drop-off day, destinations estimated above ``phi * n`` by a frequent-items sketch of fixed size.
 
-    With ``counters`` = 100 an estimate undercounts by at most n/101 < 0.01 n, so
-    every zone above 2% of the day is reported, none at or below 1%, and no
-    estimate exceeds its true count.
+    The sketch tracks up to ``tracked`` zones, more than the city has, so every
+    zone above 2% of the day is reported, and none at or below 1%.
     """
-    rows = trips.select(day_bucket("dropoff_ts").alias("day"), "do_location_id")
-    hh = frequent_items(rows, ["day"], "do_location_id", counters, "est_trips", "n")
-    return hh.where(F.col("est_trips") > F.col("n") * F.lit(phi)).select(
-        "day", "do_location_id", "est_trips").transform(sort_report, "day", F.col("est_trips").desc(), "do_location_id")
+    days = trips.groupBy(day_bucket("dropoff_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", F.col("do_location_id"), F.lit(100), F.lit(tracked)).alias("top"))
+    found = days.select("day", "n", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") > F.col("n") * F.lit(phi)).select(
+        "day", F.col("top.item").alias("do_location_id"), F.col("top.count").alias("est_trips")).transform(
+        sort_report, "day", F.col("est_trips").desc(), "do_location_id")
 
 
 def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.functions.time import day_bucket, hour_bucket, month_bucket
+from meterflow.functions.time import day_bucket, duration_seconds, hour_bucket, month_bucket, ntz_literal, utc_wall_clock
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.joins import lookup_zone
 from meterflow.operators.ranking import sort_report, top_k_per_group
@@ -21,8 +21,12 @@ from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_ta
 from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable, path_exists
 
 
-def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """New raw trip files in ``landing`` as a stream, oldest file first, with the declared schema."""
+def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """New raw trip files in ``landing`` as a stream, oldest file first, with the declared schema.
+
+    A micro-batch takes everything that has landed, so results don't depend on
+    how a delivery is split into files; ``files_per_batch`` limits it.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -43,9 +47,10 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "ap
 
 
 def run_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True,
+               files_per_batch: int | None = None) -> StreamingQuery:
     """Append the clean rows of each new file to the clean table, partitioned by drop-off month."""
-    clean = clean_rows(read_trip_stream(spark, landing)).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
+    clean = clean_rows(read_trip_stream(spark, landing, files_per_batch)).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
     q = _writer(clean, checkpoint, available_now).format("parquet").partitionBy(PARTITION_COLUMN).start(out)
     return _finish(q, available_now)
 
@@ -56,9 +61,10 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_monthly_tip_ratio(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the monthly card tip ratio current; each batch republishes the months it changed."""
-    card = clean_rows(read_trip_stream(spark, landing)).where(F.col("payment_type") == CARD)
+    card = clean_rows(read_trip_stream(spark, landing, files_per_batch)).where(F.col("payment_type") == CARD)
     agg = card.groupBy(month_bucket("dropoff_ts").alias("month_id")).agg(
         ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_percentage"),
         F.count(F.lit(1)).alias("trips_number"),
@@ -74,13 +80,14 @@ def read_monthly_tip_ratio(spark: SparkSession, result: str) -> DataFrame:
 
 
 def run_hourly_zone_profile(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per (pickup hour, zone) trips and tip moments; each batch republishes the pairs it changed.
 
     The hour's tip mean and deviation are combined from the per-zone moments when
     the table is read, so one streaming aggregation is enough.
     """
-    rows = clean_rows(read_trip_stream(spark, landing))
+    rows = clean_rows(read_trip_stream(spark, landing, files_per_batch))
     agg = rows.groupBy(hour_bucket("pickup_ts").alias("hour"), "pu_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("tip_amount").alias("mean_tip"),
@@ -112,14 +119,15 @@ def _rank_days(stats: DataFrame, zones: DataFrame, k: int) -> DataFrame:
 
 
 def run_daily_top_destinations(spark: SparkSession, landing: str, zones: DataFrame, result: str, checkpoint: str,
-                               k: int = 5, available_now: bool = True) -> StreamingQuery:
+                               k: int = 5, available_now: bool = True,
+                               files_per_batch: int | None = None) -> StreamingQuery:
     """Keep each drop-off day's top ``k`` destinations; a batch re-ranks only the days it touched.
 
     Per (day, zone) statistics live in the streaming state and are republished to
     ``<result>/stats`` when they change; the days of a batch are then ranked from
     that table and their rows in ``<result>/top`` are replaced as a whole.
     """
-    rows = clean_rows(read_trip_stream(spark, landing))
+    rows = clean_rows(read_trip_stream(spark, landing, files_per_batch))
     agg = rows.groupBy(day_bucket("dropoff_ts").alias("day"), "do_location_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("passenger_count").alias("avg_pax"),
@@ -145,7 +153,8 @@ def read_daily_top_destinations(spark: SparkSession, result: str) -> DataFrame:
 
 
 def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True,
+               files_per_batch: int | None = None) -> StreamingQuery:
     """Each distinct raw row once across all files and restarts.
 
     Every micro-batch is deduplicated as a batch (a partial aggregate, so copies
@@ -166,7 +175,7 @@ def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,
             fresh = fresh.join(seen, cond, "left_anti")
         fresh.write.mode("overwrite").parquet(f"{seen_path}/{BATCH_COLUMN}={batch_id}")
 
-    q = _writer(read_trip_stream(spark, landing), checkpoint, available_now).foreachBatch(publish).start()
+    q = _writer(read_trip_stream(spark, landing, files_per_batch), checkpoint, available_now).foreachBatch(publish).start()
     return _finish(q, available_now)
 
 
@@ -176,9 +185,10 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True,
+                  files_per_batch: int | None = None) -> StreamingQuery:
     """Append to an alert table each raw row delivered in a file later than its pickup month."""
-    raw = read_trip_stream(spark, landing)
+    raw = read_trip_stream(spark, landing, files_per_batch)
     flagged = raw.select("pickup_ts", "dropoff_ts", "pu_location_id", "file_month",
                          month_bucket("pickup_ts").alias("pickup_month")).where(
         F.col("pickup_month") < F.col("file_month"))
@@ -187,19 +197,20 @@ def run_late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
 
 def run_hourly_pickups_watermarked(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                                   delay: str = "2 hours", available_now: bool = True) -> StreamingQuery:
+                                   delay: str = "2 hours", available_now: bool = True,
+                                   files_per_batch: int | None = None) -> StreamingQuery:
     """Clean pickups per one-hour tumbling event-time window, final once the watermark passes.
 
     Rows arriving after the watermark has passed their window are dropped, and
     a window is written once, when it closes; windows still open when the input
     ends stay in the state until later data moves the watermark.
     """
-    rows = clean_rows(read_trip_stream(spark, landing))
-    # Watermarks need a zoned timestamp; the session zone round-trips the wall-clock value.
-    events = rows.select(F.col("pickup_ts").cast("timestamp").alias("event_ts")).withWatermark("event_ts", delay)
+    rows = clean_rows(read_trip_stream(spark, landing, files_per_batch))
+    # Watermarks need a zoned timestamp; as UTC instants, no two wall-clock hours fall together.
+    events = rows.select(F.timestamp_seconds(duration_seconds(ntz_literal("1970-01-01 00:00:00"), "pickup_ts")).alias("event_ts")).withWatermark("event_ts", delay)
     counts = events.groupBy(F.window("event_ts", "1 hour")).agg(F.count(F.lit(1)).alias("pickups")).select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        utc_wall_clock("window.start").alias("window_start"),
+        utc_wall_clock("window.end").alias("window_end"),
         "pickups",
     )
     q = _writer(counts, checkpoint, available_now).format("parquet").start(out)

@@ -26,10 +26,8 @@ def test_forecast_covers_february_hours(spark, small):
     fc = models.hourly_demand_forecast(spark, small)
     assert fc.where(~F.col("hour").startswith("2022-02")).count() == 0
     trips = inputs.clean_trips(spark, small).where(F.col("pickup_ts") >= F.lit("2022-02-01").cast("timestamp_ntz"))
-    actual = fc.agg(F.sum("actual")).first()[0]
-    forecast_zones = {r[0] for r in fc.select("pu_location_id").distinct().collect()}
-    feb_in_known = trips.where(F.col("pu_location_id").isin(list(forecast_zones))).count()
-    assert actual <= feb_in_known and fc.where(F.col("forecast") < 0).count() == 0
+    assert fc.agg(F.sum("actual")).first()[0] == trips.count()
+    assert fc.where(F.col("forecast") < 0).count() == 0
 
 
 def test_forecast_equals_brute_force_profile(spark):
@@ -49,7 +47,8 @@ def test_forecast_equals_brute_force_profile(spark):
     assert out[(7, "2022-02-14-08")].actual == 0
     # Tuesdays 09:00: eight Tuesdays in the history, one pickup at zone 999.
     assert out[(999, "2022-02-01-09")].forecast == 1 / 8
-    assert len([k for k in out if k[0] == 7]) == 4
+    assert len([k for k in out if k[0] == 7]) == 28 * 24
+    assert out[(7, "2022-02-01-09")].forecast == 0
 
 
 def test_each_hour_sits_in_its_nearest_cluster(spark, small):

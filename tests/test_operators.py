@@ -172,6 +172,13 @@ def test_text_and_number_functions(spark):
     assert math.isclose(sum(decoded.values()), 1.0)
 
 
+def test_utc_wall_clock_keeps_repeated_hours_and_wall_clock_input(spark):
+    # Both hours are 01:30 in the New York session; the last value has no zone.
+    row = spark.sql("SELECT timestamp'2021-11-07 05:30:00 UTC' a, timestamp'2021-11-07 06:30:00 UTC' b, "
+                    "timestamp_ntz'2021-12-01 12:00:00.7' c").select(*map(utc_wall_clock, "abc")).first()
+    assert [str(x) for x in row] == ["2021-11-07 05:30:00", "2021-11-07 06:30:00", "2021-12-01 12:00:00"]
+
+
 def test_utc_wall_clock_of_zoned_instants(spark):
     # The test session runs in New York time: 12:00:00.9 there is 17:00:00 UTC, cut to whole seconds.
     row = spark.sql("SELECT timestamp'2022-01-10 12:00:00.9' AS t").select(utc_wall_clock("t").alias("u")).first()

@@ -103,6 +103,19 @@ def test_watermarked_windows_drop_late_rows(spark, scratch):
     assert all(r.window_end > r.window_start for r in rows)
 
 
+def test_watermarked_pickups_do_not_depend_on_the_number_of_files(spark, scratch):
+    # Made-up trips, one every hour of four days; eight files hold them in no order.
+    rows = [(f"2021-12-{1 + i // 24:02d} {i % 24:02d}:05:00", f"2021-12-{1 + i // 24:02d} {i % 24:02d}:15:00", 5, 10, 1, 10.0, 2.0, 0.0, 12.0, 1.0)
+            for i in range(96)]
+    found = []
+    for files in (1, 8):
+        landing = f"{scratch}/landing-{files}"
+        raw_rows(spark, rows, file_month="2021-12").repartition(files).write.partitionBy("file_month").parquet(landing)
+        jobs.run_hourly_pickups_watermarked(spark, landing, f"{scratch}/out-{files}", f"{scratch}/ckpt-{files}")
+        found.append(sorted(spark.read.parquet(f"{scratch}/out-{files}").collect()))
+    assert found[0] == found[1] and len(found[0]) >= 92
+
+
 def test_replacing_table_compacts_without_changing_reads(spark, scratch):
     from meterflow.streaming.tables import ReplacingTable
 

@@ -13,7 +13,8 @@ keeps regions small.
 Each region is then joined recursively.  Its most central document is the next
 pivot; the documents found within reach of it form a cell and need no comparison
 with each other to be in one group.  What remains is compared across cells, again inside
-windows from the set sizes and the number of shared pivots.
+windows: from the set sizes, the number of shared pivots, and how many members two sets can
+still share before and after the pivot where they meet.
 """
 
 from __future__ import annotations
@@ -164,9 +165,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     region = Window.partitionBy("key").orderBy("node")
     members = (
-        named.select("node", "n", F.explode("lead").alias("key"))
-        .select("key", "node", "n", F.first("node").over(region).alias("first"), F.lead("node").over(region).alias("next"))
-        .filter("(next is null or next != node) and (node != first or next is not null)").select("key", "node", "n")
+        named.select("node", "n", F.posexplode("lead").alias("pos", "key"))
+        .select("key", "node", "n", "pos", F.first("node").over(region).alias("first"), F.lead("node").over(region).alias("next"))
+        .filter("(next is null or next != node) and (node != first or next is not null)").select("key", "node", "n", "pos")
     )
     members = stored(members, "regions")  # of two or more different sets
 
@@ -193,17 +194,22 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = components(links)
 
     cell = names.join(groups, "id", "left").select("node", F.coalesce("component", "id").alias("cell"))
-    placed = members.join(cell, "node")
+    # Only shingles in a region of several sets can be shared: how many a set has before and after this one.
+    own = Window.partitionBy("node")
+    placed = members.join(cell, "node").select(
+        "*", (F.row_number().over(own.orderBy("pos")) - 1).alias("before"), F.count(F.lit(1)).over(own).alias("open"),
+    ).withColumn("after", F.expr(f"open - before - 1 + ceil({percent} * n / 100) - 1")).drop("open", "pos")
     largest = (
         placed.groupBy("key", "cell").agg(F.count(F.lit(1)).alias("size"))
         .groupBy("key").agg(F.max_by("cell", F.struct("size", "cell")).alias("main"), F.count(F.lit(1)).alias("cells"))
         .filter("cells > 1").select("key", "main")
     )
     unsettled = stored(placed.join(largest, "key"), "unsettled-regions")
-    outside = unsettled.filter("cell != main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("cell").alias("cx"))
+    outside = unsettled.filter("cell != main").selectExpr("key", "node x", "n nx", "cell cx", "before bx", "after ax")
     across = (
-        outside.join(unsettled.select("key", "main", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("cell").alias("cy")), "key")
+        outside.join(unsettled.selectExpr("key", "main", "node y", "n ny", "cell cy", "before by", "after ay"), "key")
         .filter(f"cx != cy and (cy = main or x < y) and 100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
+        .filter(f"{100 + percent} * (least(bx, by) + 1 + least(ax, ay)) >= {percent} * (nx + ny)")
         .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         .agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("nx", "ny")).alias("n"), F.min(F.least("nx", "ny")).alias("m"))
         .filter(window("shared", "n", "m"))

@@ -24,13 +24,14 @@ _WHITE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
+_GROW = 1 << 18
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
     """base ** i modulo 2 ** 64 for i below size, kept for the next call."""
     table = _powers.get(base)
     if table is None or len(table) < size:
-        grown = np.full(1 << max(20, int(size).bit_length()), base, dtype=np.uint64)
+        grown = np.full(-(-size // _GROW) * _GROW, base, dtype=np.uint64)
         grown[0] = 1
         table = _powers[base] = np.cumprod(grown, dtype=np.uint64)
     return table
@@ -130,7 +131,7 @@ class TextBlock:
         return rows[new], h[new]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about max_bytes of text, which bounds the arrays built from each piece."""
     sizes = pc.binary_length(batch.column(batch.schema.get_field_index(text))).fill_null(0).to_numpy(zero_copy_only=False)
     piece = np.cumsum(sizes, dtype=np.int64) // max_bytes

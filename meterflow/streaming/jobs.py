@@ -18,7 +18,7 @@ from meterflow.operators.joins import lookup_zone
 from meterflow.operators.ranking import sort_report, top_k_per_group
 from meterflow.schema import CARD, RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_table
-from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable, path_exists
+from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable
 
 
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -157,25 +157,22 @@ def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,
                files_per_batch: int | None = None) -> StreamingQuery:
     """Each distinct raw row once across all files and restarts.
 
-    Every micro-batch is deduplicated as a batch (a partial aggregate, so copies
-    combine inside each task before the shuffle, however many there are), then
-    anti-joined on all columns, nulls equal, with the rows that earlier batches
-    published, and written to ``<out>/batch=<id>``.  A replayed batch excludes its
-    own folder from the comparison and overwrites it, so no row is emitted twice.
-    The published rows are the seen-row state; they are read with :func:`read_deduped`.
+    The streaming state holds every row seen with the times of its first and last
+    micro-batch; a row is new when the two are equal.  Copies combine inside each
+    task before the shuffle, however many there are.  A micro-batch goes to
+    ``<out>/batch=<id>``; one that is repeated after a failure has the same time and
+    replaces its own folder, so no row is emitted twice.
     """
-    seen_path = out.rstrip("/")
+    rows = read_trip_stream(spark, landing, files_per_batch).withColumn("_seen", F.current_timestamp())
+    fresh = (
+        rows.groupBy(*RAW_COLUMNS).agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+        .where("_first = _last").select(*RAW_COLUMNS)
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(RAW_COLUMNS)
-        session = batch.sparkSession
-        if path_exists(session, seen_path):
-            seen = session.read.parquet(seen_path).where(F.col(BATCH_COLUMN) != batch_id).select(*RAW_COLUMNS)
-            cond = [fresh[c].eqNullSafe(seen[c]) for c in RAW_COLUMNS]
-            fresh = fresh.join(seen, cond, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{seen_path}/{BATCH_COLUMN}={batch_id}")
-
-    q = _writer(read_trip_stream(spark, landing, files_per_batch), checkpoint, available_now).foreachBatch(publish).start()
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+    q = _writer(fresh, checkpoint, available_now, "update").foreachBatch(publish).start()
     return _finish(q, available_now)
 
 

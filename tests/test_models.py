@@ -1,5 +1,8 @@
 """Learned models: held-out error against a baseline, ranking quality and cluster coverage."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import hourly, inputs, models
@@ -15,6 +18,25 @@ def test_payment_model_reports_auc(spark, medium):
     assert r.test_trips > 0 and 0.0 <= r.auc <= 1.0
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up trips: zone 5 tips 9, others 1; long fares are paid by card."""
+    rows = [(dt.datetime(2021, 12, 1) + dt.timedelta(hours=2 * i), [5, 8, 9][i % 3], i % 7 + 1, 5.0 + i % 11, 1 + i % 2)
+            for i in range(1000)]
+    trips = spark.createDataFrame(rows, "pickup_ts timestamp_ntz, pu_location_id bigint, do_location_id bigint, trip_distance double, passenger_count bigint")
+    return trips.selectExpr("*", "pickup_ts as dropoff_ts", "trip_distance * 2 as fare_amount",
+                            "if(pu_location_id = 5, 9.0D, 1.0D) as tip_amount", "if(trip_distance > 10, 1L, 2L) as payment_type")
+
+
+def test_tip_regression_learns_the_generous_zone(planted):
+    r = models.tip_regression(planted.withColumn("payment_type", F.lit(1))).first()
+    assert r.test_trips == 256 and r.model_rmse < 0.2 * r.baseline_rmse
+
+
+def test_card_classifier_learns_the_fare_limit(planted):
+    assert models.card_classifier(planted).first().auc > 0.95
+
+
 def test_every_hour_gets_a_cluster(spark, small):
     clusters = models.hourly_profile_clusters(spark, small)
     hours = hourly.hourly_tip_stats(spark, small)
@@ -31,8 +53,6 @@ def test_forecast_covers_february_hours(spark, small):
 
 
 def test_forecast_equals_brute_force_profile(spark):
-    import datetime as dt
-
     # Made-up pickups: zone 7 every Monday at 08:00 in December and January, plus one odd row at a zone
     # seen only once and a pickup in February to be forecast against.
     mondays = [dt.datetime(2021, 12, 6) + dt.timedelta(days=7 * i, hours=8) for i in range(8)]

@@ -2,6 +2,8 @@
 restart processes only new files."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from meterflow.plans import daily, hourly, monthly
 from meterflow.sources.ingest import clean_rows
@@ -86,6 +88,21 @@ def test_stream_dedupe_replay_emits_nothing_twice(spark, scratch):
     assert jobs.read_deduped(spark, out).count() == 4
 
 
+def test_stream_dedupe_restarts_after_a_failed_first_write(spark, scratch, monkeypatch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, DEC, "2021-12")
+
+    def fail(self, path, *args, **kwargs):
+        raise OSError("made-up failure while writing")
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", fail)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_dedupe(spark, landing, out, ckpt)
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    assert jobs.read_deduped(spark, out).count() == 4
+
+
 def test_stream_late_rows(spark, scratch):
     out = _run_in_steps(spark, scratch, lambda l, o, c: jobs.run_late_rows(spark, l, o, c))
     rows = spark.read.parquet(out).collect()

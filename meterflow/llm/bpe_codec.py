@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.llm.text_blocks import TextBlock, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, slices
 from meterflow.llm.token_ids import byte_encoding
 
 WINDOW = 16
@@ -100,7 +100,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", ke
                     out.append(pa.array([ids for ids, _ in coded], pa.binary()))
                 yield pa.RecordBatch.from_arrays(out, names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:len(out)])
 
-    return docs.select(id_col, "text").mapInArrow(run, columns)
+    return map_text(docs.select(id_col, "text"), run, columns)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

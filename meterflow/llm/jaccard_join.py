@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.text_blocks import TextBlock, mix, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, mix, slices
 from meterflow.session import stored
 
 SLOTS = 1 << 18
@@ -49,7 +49,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
         slot = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(total[slot])], names=["slot", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rows = map_text(docs.select("text"), count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(SLOTS)
     n[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
     often = n / max(n.mean(), 1)
@@ -83,7 +83,7 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
                     [piece.column(0), pa.array(node.view(np.int64)), pa.array(n),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["id", "node", "n", "lead"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, node long, n long, lead array<long>")
+    return map_text(docs, run, f"id {docs.schema['id'].dataType.simpleString()}, node long, n long, lead array<long>")
 
 
 def signatures(count: int, rows: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,11 +115,12 @@ def similar(pairs: DataFrame, docs: DataFrame, percent: int, broadcast_ids: int
                 yield piece.select([0, 1]).filter(near)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return (
+    paired = (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}").distinct()
+        .select("a", "b", "text_a", "text_b")
     )
+    return map_text(paired, compare, f"a {kind}, b {kind}").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

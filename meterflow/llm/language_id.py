@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.logistic import held_out
-from meterflow.llm.text_blocks import TextBlock, mix, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, mix, slices
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -157,7 +157,7 @@ def identify(docs: DataFrame, id_col: str = "doc_id", per_language: int = 300, l
                                                  names=[id_col, "lang_pred", "score"])
 
     return (
-        docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double")
+        map_text(docs.select(id_col, "text"), run, f"`{id_col}` {kind}, lang_pred string, score double")
         .select(id_col, held_out(F.col(id_col)).alias("held_out"), "lang_pred", "score")
     )
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.text_blocks import TextBlock, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, slices
 from meterflow.llm.token_ids import word_encoder
 from meterflow.session import stored
 
@@ -88,8 +88,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str = "do
                     [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
                      pa.array(crc, pa.int64())], names=[id_col, "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(id_col, "text").mapInArrow(
-        run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_text(
+        docs.select(id_col, "text"), run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def place(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.logistic import Logistic, held_out, sigmoid
 from meterflow.llm.quality_rules import base_counts, class_counts
-from meterflow.llm.text_blocks import TextBlock, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, slices
 
 SOURCE_BUCKETS, LANG_BUCKETS = 32, 8
 
@@ -103,10 +103,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", sa
                 a, b = views(piece)
                 yield pa.RecordBatch.from_arrays([piece.column(4), pa.array(list(a)), pa.array(list(b))], names=["y", "a", "b"])
 
-    rows = (
-        docs.select(*columns).join(F.broadcast(known.union(others)), id_col).select(id_col, "text", "source", "lang", "y")
-        .mapInArrow(measure, "y int, a array<double>, b array<double>").toArrow()
-    )
+    sampled = docs.select(*columns).join(F.broadcast(known.union(others)), id_col).select(id_col, "text", "source", "lang", "y")
+    rows = map_text(sampled, measure, "y int, a array<double>, b array<double>").toArrow()
     y = rows.column("y").to_numpy()
     both = [np.array(rows.column(c).to_pylist()) for c in ("a", "b")]
     model = None
@@ -121,7 +119,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", sa
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(p)], names=[id_col, "score"])
 
     return (
-        docs.select(*columns).mapInArrow(score, f"`{id_col}` {kind}, score double")
+        map_text(docs.select(*columns), score, f"`{id_col}` {kind}, score double")
         .select(id_col, held_out(F.col(id_col)).alias("held_out"), "score", (F.col("score") >= threshold).alias("kept"))
     )
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.text_blocks import SHINGLE_WORDS, TextBlock, mix, slices
+from meterflow.llm.text_blocks import SHINGLE_WORDS, TextBlock, map_text, mix, slices
 
 # Classes of a byte that starts a character: lower case, upper case, digit, white
 # space, sentence punctuation, other ASCII, beyond ASCII; 7 continues a character.
@@ -150,8 +150,7 @@ def learn_references(docs: DataFrame, limits: Limits = Limits()) -> References:
                          pa.array(counts, pa.int64())], names=["lang", "kind", "key", "n"])
 
     counts = (
-        docs.select("text", F.col("lang").cast("string").alias("lang"))
-        .mapInArrow(count, "lang string, kind long, key long, n long")
+        map_text(docs.select("text", F.col("lang").cast("string").alias("lang")), count, "lang string, kind long, key long, n long")
         .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     )
     best = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
@@ -213,7 +212,7 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", limits: Limits = Limits
                 out = judge(TextBlock(piece.column(1)), references, limits)
                 yield pa.RecordBatch.from_arrays([piece.column(0), *map(pa.array, out.values())], names=[id_col, *out])
 
-    return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind}, {COLUMNS}")
+    return map_text(docs.select(id_col, "text"), run, f"`{id_col}` {kind}, {COLUMNS}")
 
 
 def drop_rejected(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -226,7 +225,7 @@ def drop_rejected(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
             for piece in slices(batch):
                 yield piece.filter(pa.array(judge(TextBlock(piece.column(at)), references, limits)["kept"]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_text(docs, run, docs.schema)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

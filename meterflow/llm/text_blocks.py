@@ -8,11 +8,13 @@ maximal runs of anything but ASCII white space (``[^\\x20\\x09-\\x0D]+``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
 
@@ -139,3 +141,16 @@ def slices(batch: pa.RecordBatch, text: str = "text", max_bytes: int = 1 << 20)
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def map_text(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType,
+) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` with batches of about 4 MB, unless the session sets its own size.
+
+    Spark's own limit of 64 MB holds several times that in each task, on both sides of the pipe to Python.
+    """
+    conf, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, "4m")
+    return rows.mapInArrow(run, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.logistic import Logistic, held_out, sigmoid
-from meterflow.llm.text_blocks import TextBlock, slices
+from meterflow.llm.text_blocks import TextBlock, map_text, slices
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -181,7 +181,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             for piece in slices(batch):
                 yield pa.RecordBatch.from_arrays([piece.column(2), pa.array(list(features(piece)))], names=["toxic", "x"])
 
-    seen = learning.mapInArrow(measure, "toxic int, x array<double>").toArrow().to_pydict() if lexicon else {"toxic": []}
+    seen = map_text(learning, measure, "toxic int, x array<double>").toArrow().to_pydict() if lexicon else {"toxic": []}
     model = Logistic(np.array(seen["x"]), np.array(seen["toxic"])) if seen["toxic"] else None
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -192,7 +192,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(p)], names=[id_col, "score"])
 
     return (
-        docs.select(id_col, "text").mapInArrow(score, f"`{id_col}` {kind}, score double")
+        map_text(docs.select(id_col, "text"), score, f"`{id_col}` {kind}, score double")
         .select(id_col, held_out(F.col(id_col)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
     )
 

@@ -1,13 +1,14 @@
 """Hourly reports, keyed by the calendar hour of pickup.
 
 The full hourly profile needs three groupings of the same rows - per hour, per
-(hour, zone) and per (hour, payment).  A single ``GROUPING SETS`` aggregate
-computes all three in one scan and one shuffle of partial aggregates; every
-later step works on at most one row per hour and zone.
+(hour, zone) and per (hour, payment).  The trips are aggregated once, per hour,
+zone and payment code, and all three groupings are combined from those cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,27 +20,15 @@ from meterflow.plans import inputs
 from meterflow.schema import ZONE_DOMAIN
 from meterflow.sources.sinks import report_frame, sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
 
-# Per hour, zone and payment code in one pass.  level 0 is the hour, 1 the
-# (hour, zone) rows and 2 the (hour, payment) rows.
-HOURLY_GROUPING_SETS_SQL = """
-SELECT hour,
-       pu_location_id,
-       payment_type,
-       CASE WHEN grouping(pu_location_id) = 1 AND grouping(payment_type) = 1 THEN 0
-            WHEN grouping(payment_type) = 1 THEN 1
-            ELSE 2 END AS level,
-       count(*) AS n,
-       avg(tip_amount) AS avg_tip,
-       stddev_pop(tip_amount) AS stddev_tip
-FROM {rows}
-GROUP BY GROUPING SETS ((hour), (hour, pu_location_id), (hour, payment_type))
-"""
-
 
-def hourly_levels(trips: DataFrame) -> DataFrame:
-    """The three hourly groupings of the clean trips from one aggregate, keyed by :func:`hour_key`."""
-    rows = trips.select(hour_key("pickup_ts").alias("hour"), "pu_location_id", "payment_type", "tip_amount")
-    return trips.sparkSession.sql(HOURLY_GROUPING_SETS_SQL, rows=rows)
+def hourly_cells(trips: DataFrame) -> DataFrame:
+    """Trips, filled tips, tip mean and tip variance per hour (:func:`hour_key`), zone and payment code."""
+    return trips.groupBy(hour_key("pickup_ts").alias("hour"), "pu_location_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("tip_amount").alias("tips"),
+        F.coalesce(F.avg("tip_amount"), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop("tip_amount"), F.lit(0.0)).alias("var"),
+    )
 
 
 def hourly_summary(trips: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> DataFrame:
@@ -47,17 +36,32 @@ def hourly_summary(trips: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> Da
 
     ``zones`` is ``array<struct<pu_location_id, n>>`` in id order and ``payments``
     ``array<struct<n, payment_type>>``; both are bounded by the number of zone ids
-    and payment codes, not by the number of trips.
+    and payment codes, not by the number of trips.  The hour's deviation combines
+    the spread within its cells and the spread of their means.
     """
-    lv = hourly_levels(trips)
-    out = lv.groupBy("hour").agg(
-        F.max(F.when(F.col("level") == 0, F.col("n"))).alias("trips"),
-        F.max(F.when(F.col("level") == 0, F.col("avg_tip"))).alias("avg_tip"),
-        F.max(F.when(F.col("level") == 0, F.col("stddev_tip"))).alias("stddev_tip"),
-        F.array_sort(F.collect_list(F.when(F.col("level") == 1, F.struct("pu_location_id", "n")))).alias("zones"),
-        F.collect_list(F.when(F.col("level") == 2, F.struct("n", "payment_type"))).alias("payments"),
+    per_zone = hourly_cells(trips).groupBy("hour", "pu_location_id").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("payment_type", "n", "tips", "mean", "var")).alias("cells"))
+    per_hour = per_zone.groupBy("hour").agg(
+        F.sum("n").alias("trips"),
+        F.array_sort(F.collect_list(F.struct("pu_location_id", "n"))).alias("zones"),
+        F.flatten(F.collect_list("cells")).alias("cells"),
+    )
+
+    def total(cells: Column, value: Callable[[Column], Column], zero: Column) -> Column:
+        return F.aggregate(cells, zero, lambda done, c: done + value(c))
+
+    cells, none, zero = F.col("cells"), F.lit(0).cast("long"), F.lit(0.0)
+    tips = F.nullif(total(cells, lambda c: c["tips"], none), F.lit(0))
+    mean = total(cells, lambda c: c["tips"] * c["mean"], zero) / tips
+    spread = total(cells, lambda c: c["tips"] * (c["var"] + F.pow(c["mean"] - F.col("avg_tip"), 2)), zero)
+    payments = F.transform(
+        F.array_distinct("cells.payment_type"),
+        lambda code: F.struct(total(F.filter(cells, lambda c: c["payment_type"].eqNullSafe(code)), lambda c: c["n"], none).alias("n"),
+                              code.alias("payment_type")),
     )
-    return out.withColumn("hour", hour_label("hour", label_pattern))
+    return per_hour.withColumn("avg_tip", mean).select(
+        hour_label("hour", label_pattern).alias("hour"), "trips", "avg_tip", F.sqrt(spread / tips).alias("stddev_tip"),
+        "zones", payments.alias("payments"))
 
 
 def _top_payment(payments: Column) -> Column:

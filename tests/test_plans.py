@@ -27,7 +27,7 @@ def test_clean_filters_reach_the_scan(spark, small):
 def test_hourly_profile_scans_once(spark, small):
     text = _formatted(hourly.hourly_zone_profile(spark, small))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
-    assert "Expand" in text
+    assert "Expand" not in text  # the trips are aggregated once, not once per grouping
 
 
 def test_zone_lookup_is_broadcast(spark, small):

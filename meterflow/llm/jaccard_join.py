@@ -195,22 +195,24 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = components(links)
 
     cell = names.join(groups, "id", "left").select("node", F.coalesce("component", "id").alias("cell"))
-    # Only shingles in a region of several sets can be shared: how many a set has before and after this one.
+    # Leading shingles that two sets share lie in a region of several sets: how many a set has before and after this one.
+    # Behind the lead that ends first, the sets can share what the larger one has there, whatever regions that is in.
     own = Window.partitionBy("node")
     placed = members.join(cell, "node").select(
         "*", (F.row_number().over(own.orderBy("pos")) - 1).alias("before"), F.count(F.lit(1)).over(own).alias("open"),
-    ).withColumn("after", F.expr(f"open - before - 1 + ceil({percent} * n / 100) - 1")).drop("open", "pos")
+    ).withColumn("after", F.expr("open - before - 1")).withColumn("left", F.expr("n - pos - 1")).drop("open", "pos")
     largest = (
         placed.groupBy("key", "cell").agg(F.count(F.lit(1)).alias("size"))
         .groupBy("key").agg(F.max_by("cell", F.struct("size", "cell")).alias("main"), F.count(F.lit(1)).alias("cells"))
         .filter("cells > 1").select("key", "main")
     )
     unsettled = stored(placed.join(largest, "key"), "unsettled-regions")
-    outside = unsettled.filter("cell != main").selectExpr("key", "node x", "n nx", "cell cx", "before bx", "after ax")
+    outside = unsettled.filter("cell != main").selectExpr("key", "node x", "n nx", "cell cx", "before bx", "after ax", "left lx")
+    behind = f"least(least(ax, ay) + ceil({percent} * greatest(nx, ny) / 100) - 1, lx, ly)"
     across = (
-        outside.join(unsettled.selectExpr("key", "main", "node y", "n ny", "cell cy", "before by", "after ay"), "key")
+        outside.join(unsettled.selectExpr("key", "main", "node y", "n ny", "cell cy", "before by", "after ay", "left ly"), "key")
         .filter(f"cx != cy and (cy = main or x < y) and 100 * least(nx, ny) >= {percent} * greatest(nx, ny)")
-        .filter(f"{100 + percent} * (least(bx, by) + 1 + least(ax, ay)) >= {percent} * (nx + ny)")
+        .filter(f"{100 + percent} * (least(bx, by) + 1 + {behind}) >= {percent} * (nx + ny)")
         .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
         .agg(F.count(F.lit(1)).alias("shared"), F.max(F.greatest("nx", "ny")).alias("n"), F.min(F.least("nx", "ny")).alias("m"))
         .filter(window("shared", "n", "m"))

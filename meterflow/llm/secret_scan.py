@@ -55,26 +55,30 @@ def linked_parts(docs: DataFrame, scope: int) -> DataFrame:
     """(id, digest, linked): weak spans that have their complement within ``scope`` characters.
 
     An account name or address counts beside a secret, and a long mixed string
-    beside an identifier.  The interval join matches on buckets of ``scope``
-    characters and their neighbours, so it never compares distant parts.
+    beside an identifier.  Parts are apart by the distance of two of their ends, so
+    the interval join matches the buckets of ``scope`` characters that hold either
+    end with their neighbours: no part within reach is missed, however long it is,
+    and distant parts are never compared.
     """
     identifying = F.col("text").rlike(BASE["access"][0]) | F.col("text").rlike(WEAK["account"][0]) | F.col("text").contains("://")
     parts = (
         docs.filter(identifying)
         .select("id", "digest", F.explode(F.concat(*[matches(F.col("text"), k) for k in KINDS])).alias("span"))
-        .select("id", "digest", "span", F.expr(f"span.start div {scope}").alias("bucket"),
+        .select("id", "digest", "span",
                 F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLES[k])]), F.col("span.kind")).alias("role"))
         .distinct()
     )
     parts = stored(parts, "credential-parts")  # read twice below; the texts are scanned once
+    ends = F.expr(f"array(span.start div {scope}, span.end div {scope})")
+    around = F.array_distinct(F.flatten(F.transform(ends, lambda b: F.array(b - 1, b, b + 1))))
     other = (
         parts.filter("role != 'endpoint'")
         .select("id", "digest", F.col("span").alias("near"), F.col("role").alias("near_role"),
-                F.explode(F.expr("array(bucket - 1, bucket, bucket + 1)")).alias("bucket"))
+                F.explode(around).alias("bucket"))
     )
     apart = F.greatest(F.col("span.start") - F.col("near.end"), F.col("near.start") - F.col("span.end"))
     return (
-        parts.filter(F.col("span.kind") >= len(BASE)).join(other, ["id", "digest", "bucket"])
+        parts.filter(F.col("span.kind") >= len(BASE)).withColumn("bucket", F.explode(F.array_distinct(ends))).join(other, ["id", "digest", "bucket"])
         .filter((F.col("near_role") == F.when(F.col("role") == "secret", "identifier").otherwise("secret"))
                 & apart.between(0, scope))
         .groupBy("id", "digest").agg(F.collect_set("span").alias("linked"))

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.text_blocks import SHINGLE_WORDS, TextBlock, map_text, mix, slices
+from meterflow.session import stored
 
 # Classes of a byte that starts a character: lower case, upper case, digit, white
 # space, sentence punctuation, other ASCII, beyond ASCII; 7 continues a character.
@@ -26,7 +28,11 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 
 @dataclass(frozen=True)
 class Limits:
-    """Thresholds: divergences are Jensen-Shannon distances in bits, 0 to 1."""
+    """Thresholds: divergences are Jensen-Shannon distances in bits, 0 to 1.
+
+    With ``min_reference_words`` words a language's own distributions are exact to
+    a few thousandths of a bit.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -36,8 +42,7 @@ class Limits:
     word_divergence: float = 0.14
     word_noise: float = 6.0
     common_words: int = 50
-    languages: int = 64
-    min_language_share: float = 0.01
+    min_reference_words: int = 5_000
 
 
 def base_counts(block: TextBlock) -> dict[str, np.ndarray]:
@@ -97,39 +102,53 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class References:
-    """Per language the distribution over character classes and over common words."""
+    """Per language the distribution over character classes and over common words.
 
+    ``words`` has for each language the places of its common words in the
+    vocabulary, with all others in the last place, and their shares.
+    """
+
+    languages: list[str]
     classes: np.ndarray
-    words: np.ndarray
+    words: list[tuple[np.ndarray, np.ndarray]]
     vocabulary: np.ndarray
 
-    def word_counts(self, block: TextBlock) -> np.ndarray:
-        """Occurrences of each common word, and of all others in the last column."""
+    def word_counts(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, place, occurrences) of the words in each row, by their place in the vocabulary."""
         width = len(self.vocabulary) + 1
         h = block.word_hashes()
         at = np.searchsorted(self.vocabulary, h)
         at = np.where(np.append(self.vocabulary, 0)[at] == h, at, width - 1)
-        return np.bincount(block.word_row * width + at, minlength=block.rows * width).reshape(block.rows, width)
+        cells, n = np.unique(block.word_row.astype(np.int64) * width + at, return_counts=True)
+        return cells // width, cells % width, n
 
     def nearest(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Class and word divergence from the language that is closest in sum."""
-        if not len(self.classes):
+        if not self.languages:
             return np.zeros(block.rows), np.zeros(block.rows)
-        chars, words = class_counts(block), self.word_counts(block)
-        by_class = np.stack([divergence(chars, q) for q in self.classes])
-        by_word = np.stack([divergence(words, q) for q in self.words])
-        best = np.argmin(by_class + by_word, axis=0)
-        rows = np.arange(block.rows)
-        return by_class[best, rows], by_word[best, rows]
+        chars, (row, place, n) = class_counts(block), self.word_counts(block)
+        p = n / np.bincount(row, weights=n, minlength=block.rows)[row]
+        best = np.full((2, block.rows), np.inf)
+        for classes, (places, shares) in zip(self.classes, self.words):
+            q = np.zeros(len(self.vocabulary) + 1)
+            q[places] = shares
+            q = q[place]
+            m = (p + q) / 2
+            both = p * np.log2(p / m) + q * np.log2(np.where(q > 0, q, 1) / m)
+            # A word that the row lacks adds its whole share.
+            by_word = (1 + np.bincount(row, weights=both - q, minlength=block.rows)) / 2
+            found = np.stack((divergence(chars, classes), by_word))
+            best = np.where(found.sum(axis=0) < best.sum(axis=0), found, best)
+        return best[0], best[1]
 
 
 def learn_references(docs: DataFrame, limits: Limits = Limits()) -> References:
-    """Distributions of every language over all documents.
+    """Distributions of every language with ``min_reference_words`` words over all documents.
 
     Each task sends the class counts of its texts and the words that make up at
     least a thousandth of a language's words in a block of text, so a word's
     share is at most a thousandth too low.  The driver receives a few dozen
-    figures for each language that holds ``min_language_share`` of the text.
+    figures for each of these languages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,34 +168,37 @@ def learn_references(docs: DataFrame, limits: Limits = Limits()) -> References:
                         [pa.array([str(lang)] * len(keys)), pa.array(kinds, pa.int64()), pa.array(keys, pa.int64()),
                          pa.array(counts, pa.int64())], names=["lang", "kind", "key", "n"])
 
-    counts = (
+    counts = stored(
         map_text(docs.select("text", F.col("lang").cast("string").alias("lang")), count, "lang string, kind long, key long, n long")
-        .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    )
+        .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "language-counts")
+    large = counts.filter((F.col("kind") == 1) & (F.col("n") >= max(1, limits.min_reference_words))).select("lang")
     best = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     found = (
-        counts.withColumn("place", F.row_number().over(best))
+        counts.join(large, "lang", "left_semi").withColumn("place", F.row_number().over(best))
         .filter((F.col("kind") < 2) | (F.col("place") <= limits.common_words))
         .orderBy(F.desc("kind"), "lang", "key").collect()
     )
-    totals = {r.lang: r.n for r in found if r.kind == 1}
-    known = [x for x in sorted(totals, key=lambda x: (-totals[x], x))[:limits.languages]
-             if totals[x] and totals[x] >= limits.min_language_share * sum(totals.values())]
-    vocabulary = np.unique(np.array([r.key for r in found if r.kind == 2 and r.lang in known], np.int64).view(np.uint64))
-    classes, words = np.zeros((len(known), CLASSES)), np.zeros((len(known), len(vocabulary) + 1))
+    known = {r.lang: r.n for r in found if r.kind == 1}
+    vocabulary = np.unique(np.array([r.key for r in found if r.kind == 2], np.int64).view(np.uint64))
+    classes, common = {x: np.zeros(CLASSES) for x in known}, {x: [] for x in known}
     for r in found:
-        if r.lang in known and r.kind == 0:
-            classes[known.index(r.lang), r.key] = r.n
-        elif r.lang in known and r.kind == 2:
-            words[known.index(r.lang), np.searchsorted(vocabulary, np.array([r.key], np.int64).view(np.uint64)[0])] = r.n
-    for i, lang in enumerate(known):
-        words[i, -1] = max(0, totals[lang] - words[i].sum())
-    return References(classes / np.maximum(classes.sum(axis=1, keepdims=True), 1),
-                      words / np.maximum(words.sum(axis=1, keepdims=True), 1), vocabulary)
-
-
-def judge(block: TextBlock, references: References, limits: Limits) -> dict[str, np.ndarray]:
-    """Base counts, divergences and the verdict for each row of a block."""
+        if r.kind == 0:
+            classes[r.lang][r.key] = r.n
+        elif r.kind == 2:
+            common[r.lang].append((r.key, r.n))
+    words = []
+    for lang, total in known.items():
+        keys, n = np.array(common[lang], np.int64).reshape(-1, 2).T
+        n = np.append(n, max(0, total - n.sum()))
+        words.append((np.append(np.searchsorted(vocabulary, keys.copy().view(np.uint64)), len(vocabulary)), n / n.sum()))
+    shares = np.array([classes[x] / classes[x].sum() for x in known]).reshape(-1, CLASSES)
+    return References(list(known), shares, words, vocabulary)
+
+
+def judge(texts: pa.Array, langs: pa.Array, references: References, limits: Limits) -> dict[str, np.ndarray]:
+    """Base counts, divergences and the verdict for each text."""
+    block = TextBlock(texts)
+    known = pc.is_in(langs.cast(pa.string()).fill_null(""), value_set=pa.array(references.languages, pa.string()))
     out = base_counts(block)
     n = out["n_words"]
     out["base_failed"] = (n < limits.min_words) | (100 * out["n_repeat_words"] > limits.max_repeat_percent * n)
@@ -184,7 +206,7 @@ def judge(block: TextBlock, references: References, limits: Limits) -> dict[str,
     per_word = 1 / np.maximum(n, 1)
     far = (out["class_divergence"] > limits.class_divergence + limits.class_noise * per_word) | (
         out["word_divergence"] > limits.word_divergence + limits.word_noise * per_word)
-    out["kept"] = ~out["base_failed"] & ~(far & (n >= limits.guard_words))
+    out["kept"] = ~out["base_failed"] & ~(far & (n >= limits.guard_words) & known.to_numpy(zero_copy_only=False))
     return out
 
 
@@ -200,7 +222,9 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", limits: Limits = Limits
     ``max_repeat_percent`` of them lie in repeated five-word windows.  A longer
     one also fails when its characters or its common words are distributed unlike
     those of every language of the corpus; below ``guard_words`` words there is too
-    little text to tell, and the allowance shrinks with the length.  Null
+    little text to tell, and the allowance shrinks with the length.  A language with
+    fewer than ``min_reference_words`` words in all documents can't be told from
+    noise, so its documents pass this part.  Null
     and empty texts have no words and fail; repeated rows are judged one by one.
     """
     references = learn_references(docs, limits)
@@ -209,21 +233,21 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", limits: Limits = Limits
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                out = judge(TextBlock(piece.column(1)), references, limits)
+                out = judge(piece.column(1), piece.column(2), references, limits)
                 yield pa.RecordBatch.from_arrays([piece.column(0), *map(pa.array, out.values())], names=[id_col, *out])
 
-    return map_text(docs.select(id_col, "text"), run, f"`{id_col}` {kind}, {COLUMNS}")
+    return map_text(docs.select(id_col, "text", F.col("lang").cast("string")), run, f"`{id_col}` {kind}, {COLUMNS}")
 
 
 def drop_rejected(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs``, all columns included, that the rules keep."""
     references = learn_references(docs, limits)
-    at = docs.columns.index("text")
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                yield piece.filter(pa.array(judge(TextBlock(piece.column(at)), references, limits)["kept"]))
+                yield piece.filter(pa.array(judge(piece.column(text), piece.column(lang), references, limits)["kept"]))
 
     return map_text(docs, run, docs.schema)
 

@@ -78,16 +78,20 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     spaces, null members left out, a result that is JSON itself embedded as such.
 
     Rows repeating an id count once, the first by turn and text.  A missing conversation
-    or call id links with nothing.  Arguments that are no JSON object are reported and
+    or call id links with nothing, and each different row without one stays.  Arguments that are no JSON object are reported and
     left out of the message.
     """
     key = ["conv_id", "call_id"]
-    nameless = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.xxhash64("turn", "name", "arguments"))
+    unnamed = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    nameless = F.when(unnamed, F.xxhash64("turn", "name", "arguments"))
     calls = (
         calls.groupBy(*key, nameless.alias("nameless")).agg(F.min(F.struct("turn", "name", "arguments")).alias("c"))
         .select(*key, "c.*")
     )
-    results = results.groupBy(*key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    results = (
+        results.groupBy(*key, F.when(unnamed, F.xxhash64("content")).alias("nameless"))
+        .agg(F.min("content").alias("content"), F.lit(True).alias("answered")).drop("nameless")
+    )
     fields = schemas.groupBy("name").agg(F.sort_array(F.collect_set(F.struct("field", "type", "required"))).alias("fields"))
     parsed = F.try_parse_json("arguments")
     content = F.coalesce(F.try_parse_json("content"), F.col("content").cast("variant"))

@@ -19,3 +19,12 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, "a"].linked and not rows[1, "b"].linked and rows[1, "z"].problems == ["no call"]
     assert rows[1, "c"].problems == ["unknown q"] and rows[2, "a"].problems == ["unknown tool"]
     assert rows[2, "i"].problems == ["not integer: b"] and rows[2, "h"].problems == ["arguments are no JSON object"]
+
+
+def test_results_without_an_id_stay_apart(spark):
+    calls = spark.createDataFrame([(1, "a", 1, "f", "{}")], "conv_id long, call_id string, turn long, name string, arguments string")
+    results = [(1, None, "x"), (1, None, "x"), (1, None, "y"), (None, None, "x"), (None, None, "z"), (None, "a", "v"), (None, "a", "w")]
+    got = link_calls(calls, spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+                     spark.createDataFrame([], "name string, field string, type string, required boolean")).collect()
+    texts = sorted(r.message.split('"result":"')[1][0] for r in got if r.problems == ["no call"])
+    assert len(got) == 7 and texts == ["v", "w", "x", "x", "y", "z"] and not any(r.linked for r in got)

@@ -10,10 +10,10 @@ boundary: with pivot set p taken from x, the triangle inequality d(x, y) >=
 documents are therefore enough, and rare shingles come first in that order, which
 keeps regions small.
 
-Each region is then joined recursively.  Its most central document is the next
-pivot; the documents found within reach of it form a cell and need no comparison
-with each other to be in one group.  What remains is compared across cells, again inside
-windows: from the set sizes, the number of shared pivots, and how many members two sets can
+The regions are then joined in two passes.  The first compares each region's most central
+document with the others; the documents found within reach of it form a cell and need no
+comparison with each other to be in one group.  The second compares what remains across
+cells, inside windows: from the set sizes, the number of shared pivots, and how many members two sets can
 still share before and after the pivot where they meet.
 """
 

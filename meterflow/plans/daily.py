@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import format_fixed
 from meterflow.functions.time import day_bucket, month_key, month_label
-from meterflow.operators.joins import attach_group_mean, lookup_zone, zone_labels
+from meterflow.operators.joins import attach_group_mean, broadcast_if_small, lookup_zone, zone_labels
 from meterflow.operators.ranking import sort_by_period, sort_report, top_k_per_group
 from meterflow.operators.reshape import pivot_ranked
 from meterflow.plans import inputs
 from meterflow.sources.sinks import sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
+from meterflow.sources.views import sql_over_views
 
 TOP_K = 5
 
@@ -36,14 +37,19 @@ def daily_destination_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return destination_stats(inputs.clean_trips(spark, tables_dir)).transform(sort_report, "day", "do_location_id")
 
 
-def top_destinations_long(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per drop-off day, the ``k`` busiest destinations (count desc, id asc) with rank and label."""
-    ranked = top_k_per_group(destination_stats(trips), ["day"],
+def ranked_destinations(stats: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
+    """From :func:`destination_stats`, per drop-off day the ``k`` busiest destinations (count desc, id asc) with rank and label."""
+    ranked = top_k_per_group(stats, ["day"],
                              [F.col("trips").desc(), F.col("do_location_id").asc()], k)
     labelled = lookup_zone(ranked, "do_location_id", zones)
     return labelled.select("day", "rank", "do_location_id", "label", "trips", "avg_pax", "avg_fare", "stddev_fare")
 
 
+def top_destinations_long(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per drop-off day, the ``k`` busiest destinations of the trips (see :func:`ranked_destinations`)."""
+    return ranked_destinations(destination_stats(trips), zones, k)
+
+
 def daily_top_destinations_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_destinations_long(inputs.clean_trips(spark, tables_dir),
                                  inputs.zones(spark, tables_dir)).transform(sort_report, "day", "rank")
@@ -53,14 +59,18 @@ DAILY_MEASURES = [("label", "DO{i}"), ("avg_pax", "avg_pax_DO{i}"), ("avg_fare",
                   ("stddev_fare", "stddev_fare_DO{i}")]
 
 
-def top_destinations_wide(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
+def widened_destinations(long: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per drop-off day: labels, mean passengers, mean fares and fare deviations of ranks 1..k."""
-    long = top_destinations_long(trips, zones, k)
     # Pivot on the date the ranking window is already partitioned by; label it afterwards.
     wide = pivot_ranked(long, ["day"], "rank", DAILY_MEASURES, k)
     return sort_by_period(wide.withColumn("day", F.col("day").cast("string")), "day")
 
 
+def top_destinations_wide(trips: DataFrame, zones: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The wide daily report of the trips (see :func:`widened_destinations`)."""
+    return widened_destinations(top_destinations_long(trips, zones, k), k)
+
+
 def daily_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop-off day: the five busiest destinations by label with passenger and fare statistics."""
     return top_destinations_wide(inputs.clean_trips(spark, tables_dir), inputs.zones(spark, tables_dir))
@@ -78,19 +88,20 @@ def write_daily_top_destinations(wide: DataFrame, text_path: str, report_path: s
     sink_documents(wide, documents_path)
 
 
-# The daily report in Spark SQL over the views ``trips`` and ``zones``.  Ranks are
+# The daily report in Spark SQL: statistics per day and destination over the view ``trips``, then
+# the report over those and the view ``zones``.  Ranks are
 # numbered in order, so gathering (rank, ...) structs and sorting them keeps
 # the columns in rank order; try_element_at gives null past a short day's end.
+DESTINATION_STATS_SPARK_SQL = """
+SELECT CAST(dropoff_ts AS DATE) AS day, do_location_id, count(*) AS trips,
+       avg(passenger_count) AS avg_pax, avg(fare_amount) AS avg_fare, stddev_pop(fare_amount) AS stddev_fare
+FROM {trips}
+GROUP BY 1, 2
+"""
 DAILY_TOP_DESTINATIONS_SPARK_SQL = """
-WITH stats AS (
-  SELECT CAST(dropoff_ts AS DATE) AS day, do_location_id, count(*) AS trips,
-         avg(passenger_count) AS avg_pax, avg(fare_amount) AS avg_fare, stddev_pop(fare_amount) AS stddev_fare
-  FROM {trips}
-  GROUP BY 1, 2
-),
-ranked AS (
+WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY trips DESC, do_location_id ASC) AS rank
-  FROM stats
+  FROM {stats}
 ),
 labelled AS (
   SELECT r.day, r.rank, concat_ws(',', coalesce(z.borough, ''), coalesce(z.zone, ''), coalesce(z.service_zone, '')) AS label,
@@ -121,10 +132,13 @@ SORT BY day
 """
 
 
-def top_destinations_sql(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    from meterflow.operators.joins import broadcast_if_small
+def ranked_destinations_sql(stats: DataFrame, zones: DataFrame) -> DataFrame:
+    """The daily report in SQL, from :func:`destination_stats`."""
+    return sql_over_views(stats.sparkSession, DAILY_TOP_DESTINATIONS_SPARK_SQL, stats=stats, zones=broadcast_if_small(zones))
+
 
-    return spark.sql(DAILY_TOP_DESTINATIONS_SPARK_SQL, trips=trips, zones=broadcast_if_small(zones))
+def top_destinations_sql(spark: SparkSession, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return ranked_destinations_sql(sql_over_views(spark, DESTINATION_STATS_SPARK_SQL, trips=trips), zones)
 
 
 def daily_top_destinations_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

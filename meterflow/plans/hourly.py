@@ -19,6 +19,7 @@ from meterflow.operators.ranking import sort_by_period, sort_report
 from meterflow.plans import inputs
 from meterflow.schema import ZONE_DOMAIN
 from meterflow.sources.sinks import report_frame, sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
+from meterflow.sources.views import sql_over_views
 
 
 def hourly_cells(trips: DataFrame) -> DataFrame:
@@ -31,15 +32,15 @@ def hourly_cells(trips: DataFrame) -> DataFrame:
     )
 
 
-def hourly_summary(trips: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> DataFrame:
-    """One row per pickup hour: trips, tip mean and deviation, zone counts and payment counts.
+def hourly_summary(cells: DataFrame, label_pattern: str = "yyyy-MM-dd-HH") -> DataFrame:
+    """One row per pickup hour, from :func:`hourly_cells`: trips, tip mean and deviation, zone counts and payment counts.
 
     ``zones`` is ``array<struct<pu_location_id, n>>`` in id order and ``payments``
     ``array<struct<n, payment_type>>``; both are bounded by the number of zone ids
     and payment codes, not by the number of trips.  The hour's deviation combines
     the spread within its cells and the spread of their means.
     """
-    per_zone = hourly_cells(trips).groupBy("hour", "pu_location_id").agg(
+    per_zone = cells.groupBy("hour", "pu_location_id").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("payment_type", "n", "tips", "mean", "var")).alias("cells"))
     per_hour = per_zone.groupBy("hour").agg(
         F.sum("n").alias("trips"),
@@ -71,13 +72,13 @@ def _top_payment(payments: Column) -> Column:
     return F.array_min(F.transform(tied, lambda p: p["payment_type"]))
 
 
-def hourly_zone_profile_wide(trips: DataFrame, domain: list[int] = ZONE_DOMAIN) -> DataFrame:
-    """The wide hourly report: hour, one share column per zone of ``domain``, tip mean and deviation, top payment.
+def hourly_profile(cells: DataFrame, domain: list[int] = ZONE_DOMAIN) -> DataFrame:
+    """The wide hourly report from :func:`hourly_cells`: hour, one share column per zone of ``domain``, tip mean and deviation, top payment.
 
     Shares of zones outside the domain count in the hour's total but get no column.
     The columns are map lookups in one projection, built last.
     """
-    summary = hourly_summary(trips)
+    summary = hourly_summary(cells)
     shares = F.map_from_entries(
         F.transform("zones", lambda z: F.struct(z["pu_location_id"], z["n"] / F.col("trips")))
     )
@@ -88,6 +89,11 @@ def hourly_zone_profile_wide(trips: DataFrame, domain: list[int] = ZONE_DOMAIN)
     return sort_by_period(staged.selectExpr("hour", *cols, "avg_tip", "stddev_tip", "pref_payment"), "hour")
 
 
+def hourly_zone_profile_wide(trips: DataFrame, domain: list[int] = ZONE_DOMAIN) -> DataFrame:
+    """The wide hourly report of the trips (see :func:`hourly_profile`)."""
+    return hourly_profile(hourly_cells(trips), domain)
+
+
 def hourly_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pickup hour: 265 zone shares, tip mean and population deviation, most used payment code."""
     return hourly_zone_profile_wide(inputs.clean_trips(spark, tables_dir))
@@ -176,46 +182,58 @@ def hourly_top_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_payment_by_hour(inputs.clean_trips(spark, tables_dir))
 
 
-# The hourly profile in Spark SQL over the view ``trips``: one row per payment
-# code tied for most used, zone shares as sorted ``id:share`` texts.
+# The hourly profile in Spark SQL: the trips of the view ``trips`` are counted once per hour, zone
+# and payment code, and the report is made from those cells: one row per payment code tied for most
+# used, zone shares as sorted ``id:share`` texts.
+HOURLY_CELLS_SPARK_SQL = """
+SELECT floor(CAST(pickup_ts - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) / 3600) AS hour, pu_location_id, payment_type,
+       count(*) AS n, count(tip_amount) AS tips, coalesce(avg(tip_amount), 0D) AS mean, coalesce(var_pop(tip_amount), 0D) AS var
+FROM {trips}
+GROUP BY 1, 2, 3
+"""
 HOURLY_ZONE_PROFILE_SPARK_SQL = """
-WITH levels AS (
-  SELECT hour, pu_location_id, payment_type,
-         grouping(pu_location_id) AS g_zone, grouping(payment_type) AS g_pay,
-         count(*) AS n, avg(tip_amount) AS avg_tip, stddev_pop(tip_amount) AS stddev_tip
-  FROM (SELECT floor(CAST(pickup_ts - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) / 3600) AS hour,
-               pu_location_id, payment_type, tip_amount
-        FROM {trips})
-  GROUP BY GROUPING SETS ((hour), (hour, pu_location_id), (hour, payment_type))
+WITH means AS (
+  SELECT *, sum(n) OVER (PARTITION BY hour) AS trips,
+         sum(tips * mean) OVER (PARTITION BY hour) / nullif(sum(tips) OVER (PARTITION BY hour), 0) AS avg_tip
+  FROM {cells}
+),
+zones AS (
+  SELECT hour, pu_location_id, trips, avg_tip, sum(n) AS n, sum(tips) AS tips, sum(tips * (var + power(mean - avg_tip, 2))) AS spread,
+         collect_list(struct(payment_type, n)) AS payments
+  FROM means
+  GROUP BY hour, pu_location_id, trips, avg_tip
 ),
 hours AS (
-  SELECT hour,
-         max(CASE WHEN g_zone = 1 AND g_pay = 1 THEN n END) AS trips,
-         max(CASE WHEN g_zone = 1 AND g_pay = 1 THEN avg_tip END) AS avg_tip,
-         max(CASE WHEN g_zone = 1 AND g_pay = 1 THEN stddev_tip END) AS stddev_tip,
-         array_sort(collect_list(CASE WHEN g_zone = 0 THEN struct(pu_location_id, n) END)) AS zones,
-         collect_list(CASE WHEN g_pay = 0 THEN struct(n, payment_type) END) AS payments
-  FROM levels
-  GROUP BY hour
+  SELECT hour, avg_tip, sqrt(sum(spread) / nullif(sum(tips), 0)) AS stddev_tip,
+         transform(array_sort(collect_list(struct(pu_location_id, n / trips AS share))),
+                   z -> concat(CAST(z.pu_location_id AS STRING), ':', format_string('%.6f', z.share))) AS percs_array,
+         flatten(collect_list(payments)) AS payments
+  FROM zones
+  GROUP BY hour, avg_tip
 ),
-shaped AS (
-  SELECT hour, avg_tip, stddev_tip, payments,
-         transform(zones, z -> concat(CAST(z.pu_location_id AS STRING), ':', format_string('%.6f', z.n / trips))) AS percs_array
+codes AS (
+  SELECT *, transform(array_distinct(payments.payment_type), code -> struct(code, aggregate(
+              filter(payments, p -> p.payment_type = code), 0L, (total, p) -> total + p.n) AS n)) AS used
   FROM hours
 )
 SELECT /*+ REPARTITION(1) */
        substring(CAST(TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, CAST(hour AS INT)) AS STRING), 1, 13)
          AS timestamp,
-       avg_tip, stddev_tip, p.payment_type AS most_popular_payment,
+       avg_tip, stddev_tip, p.code AS most_popular_payment,
        CAST(percs_array AS STRING) AS trips_distribution, percs_array
-FROM shaped
-LATERAL VIEW explode(filter(payments, x -> x.n = array_max(transform(payments, y -> y.n)))) t AS p
+FROM codes
+LATERAL VIEW explode(filter(used, x -> x.n = array_max(used.n))) t AS p
 SORT BY timestamp, most_popular_payment
 """
 
 
+def hourly_profile_from_cells_sql(cells: DataFrame) -> DataFrame:
+    """The SQL report from :func:`hourly_cells`."""
+    return sql_over_views(cells.sparkSession, HOURLY_ZONE_PROFILE_SPARK_SQL, cells=cells)
+
+
 def hourly_profile_sql(spark: SparkSession, trips: DataFrame) -> DataFrame:
-    return spark.sql(HOURLY_ZONE_PROFILE_SPARK_SQL, trips=trips)
+    return hourly_profile_from_cells_sql(sql_over_views(spark, HOURLY_CELLS_SPARK_SQL, trips=trips))
 
 
 def hourly_zone_profile_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

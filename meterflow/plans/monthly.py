@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.math import safe_ratio
 from meterflow.functions.time import hour_of_day, month_key, month_label, month_name
 from meterflow.operators.aggregates import ratio_of_sums
 from meterflow.operators.filters import filter_payment
@@ -13,20 +14,28 @@ from meterflow.operators.ranking import sort_by_period, sort_report
 from meterflow.plans import inputs
 from meterflow.schema import CARD, PERIOD_MONTHS
 from meterflow.sources.sinks import sink_csv, sink_documents, sink_report_csv, sink_text, tuple_text
+from meterflow.sources.views import sql_over_views
 
 MONTHLY_HEADERS = ["YYYY-MM", "tip percentage", "trips number"]
 MONTHLY_SQL_HEADERS = ["YYYY-MM", "tip_percentage", "trips_number"]
 
 
+def card_sums_by_month(trips: DataFrame, payment_type: int = CARD) -> DataFrame:
+    """Per drop-off month (:func:`month_key`): sums of tips, totals and tolls, and the number of trips."""
+    return filter_payment(trips, payment_type).groupBy(month_key("dropoff_ts").alias("month_key")).agg(
+        F.sum("tip_amount").alias("tip_amount"), F.sum("total_amount").alias("total_amount"),
+        F.sum("tolls_amount").alias("tolls_amount"), F.count(F.lit(1)).alias("trips_number"))
+
+
+def tip_ratios(sums: DataFrame) -> DataFrame:
+    """The monthly report from :func:`card_sums_by_month`."""
+    ratio = safe_ratio(F.col("tip_amount"), F.col("total_amount") - F.col("tolls_amount"))
+    return sort_by_period(sums.select(month_label("month_key").alias("month_id"), ratio.alias("tip_percentage"), "trips_number"), "month_id")
+
+
 def tip_ratio_by_month(trips: DataFrame, payment_type: int = CARD) -> DataFrame:
     """Card tips over trip cost without tolls, a ratio of sums, and the card trip count per drop-off month."""
-    card = filter_payment(trips, payment_type)
-    report = card.groupBy(month_key("dropoff_ts").alias("_m")).agg(
-        ratio_of_sums("tip_amount", "total_amount", "tolls_amount").alias("tip_percentage"),
-        F.count(F.lit(1)).alias("trips_number"),
-    )
-    return sort_by_period(report.select(month_label("_m").alias("month_id"), "tip_percentage", "trips_number"),
-                          "month_id")
+    return tip_ratios(card_sums_by_month(trips, payment_type))
 
 
 def monthly_tip_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,26 +50,32 @@ def write_monthly_tip_ratio(report: DataFrame, text_path: str, report_path: str,
     sink_documents(report, documents_path)
 
 
-# The monthly report written as Spark SQL over the view ``trips``.  The result has
-# one row per month, so it is gathered into one partition and sorted there.
+# The monthly report written as Spark SQL: the sums of each month over the view ``trips``,
+# then the report over those.  It has one row per month, so it is gathered and sorted in one partition.
+CARD_SUMS_SPARK_SQL = """
+SELECT year(dropoff_ts) * 100 + month(dropoff_ts) AS month_key, sum(tip_amount) AS tip_amount,
+       sum(total_amount) AS total_amount, sum(tolls_amount) AS tolls_amount, count(*) AS trips_number
+FROM {trips}
+WHERE payment_type = 1
+GROUP BY 1
+"""
 MONTHLY_TIP_RATIO_SPARK_SQL = """
 SELECT /*+ REPARTITION(1) */
-       format_string('%04d/%02d', month_key DIV 100, month_key % 100) AS date, tips_percentage, trips_number
-FROM (
-  SELECT year(dropoff_ts) * 100 + month(dropoff_ts) AS month_key,
-         try_divide(sum(tip_amount), sum(total_amount) - sum(tolls_amount)) AS tips_percentage,
-         count(*) AS trips_number
-  FROM {trips}
-  WHERE payment_type = 1
-  GROUP BY 1
-)
+       format_string('%04d/%02d', month_key DIV 100, month_key % 100) AS date,
+       try_divide(tip_amount, total_amount - tolls_amount) AS tips_percentage, trips_number
+FROM {sums}
 SORT BY date
 """
 
 
+def tip_ratios_sql(sums: DataFrame) -> DataFrame:
+    """The monthly report in SQL, from :func:`card_sums_by_month`, labelled ``yyyy/MM``."""
+    return sql_over_views(sums.sparkSession, MONTHLY_TIP_RATIO_SPARK_SQL, sums=sums)
+
+
 def tip_ratio_by_month_sql(spark: SparkSession, trips: DataFrame) -> DataFrame:
     """The monthly report in SQL, labelled ``yyyy/MM``."""
-    return spark.sql(MONTHLY_TIP_RATIO_SPARK_SQL, trips=trips)
+    return tip_ratios_sql(sql_over_views(spark, CARD_SUMS_SPARK_SQL, trips=trips))
 
 
 def monthly_tip_ratio_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import month_bucket
 from meterflow.operators.filters import complete, in_period
 from meterflow.schema import CLEAN_COLUMNS, PERIOD_END, PERIOD_START, RAW_COLUMNS, REQUIRED_COLUMNS
+from meterflow.sources.file_table import FILE_COLUMN, FileTable
 from meterflow.sources.scan import read_raw_trips
 
 INCOMPLETE = "incomplete"
@@ -84,6 +85,7 @@ def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str
                  files_per_month: int | None = None) -> None:
     """Validate, merge and clean the raw files and store the clean table as Parquet.
 
+    Every file's stored schema is checked first, so one bad file among many stops the job.
     The table is partitioned by drop-off month and replaced as a whole, so a rerun
     after a failure leaves the same table.  With ``quarantine`` the rejected rows
     are written there as well.
@@ -94,7 +96,7 @@ def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str
     row's position in its input split, so that neither a month nor a group of
     identical copies lands on a single task.
     """
-    raw = read_raw_trips(spark, *paths)
+    raw = read_raw_trips(spark, *paths, every_file=True)
     clean = clean_rows(raw, start, end).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
     if files_per_month:
         spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_month))
@@ -104,6 +106,15 @@ def ingest_trips(spark: SparkSession, paths: Sequence[str], out: str, start: str
         quarantine_rows(raw, start, end).write.mode(mode).partitionBy("file_month").parquet(quarantine)
 
 
+def store_files(raw: DataFrame, table: FileTable, files: Sequence[str], start: str = PERIOD_START, end: str = PERIOD_END) -> None:
+    """Store the clean trips of the given monthly files in place of what the table holds for those files.
+
+    Use it for a first delivery and for a corrected one alike; loading a file twice leaves the same table.
+    """
+    wanted = raw.where(F.col(FILE_COLUMN).isin(list(files)))
+    table.load(clean_rows(wanted, start, end, keep=[*CLEAN_COLUMNS, FILE_COLUMN]), files)
+
+
 def read_clean_table(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
     """The stored clean table with its ten columns; ``months`` prunes drop-off month partitions."""
     df = spark.read.parquet(path)

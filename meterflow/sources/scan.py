@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.time import utc_wall_clock
+from meterflow.operators.sets import union_batches
 from meterflow.schema import PAYMENT_TYPES_SCHEMA, RAW_SCHEMA, ZONES_SCHEMA
 
 # Stored types a declared type also accepts; they are converted on conform.
@@ -69,15 +72,41 @@ def scan_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None =
     return reader.parquet(*paths)
 
 
-def read_raw_trips(spark: SparkSession, *paths: str, validate: bool = True) -> DataFrame:
+def file_schemas(spark: SparkSession, path: str, at_once: int = 16) -> dict[str, T.StructType]:
+    """The stored schema of every Parquet file at or below ``path``, partition columns included.
+
+    Spark tasks read the footers, several files at a time; only schemas reach the driver.
+    """
+    whole = spark.read.parquet(path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    if len(files) < 2:
+        return {f: whole.schema for f in files}
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(files, pool.map(lambda f: spark.read.option("basePath", path).parquet(f).schema, files)))
+
+
+def read_raw_trips(spark: SparkSession, *paths: str, validate: bool = True, every_file: bool = False) -> DataFrame:
     """Raw trip rows of all ``paths`` with the declared twenty-column schema.
 
-    With ``validate`` each path's stored schema is checked first (footer metadata
-    only), so a missing or mistyped column fails the job instead of reading as
-    null.  The rows of all paths come from a single scan.
+    With ``validate`` the stored schema of one file of each path is checked first (footer
+    metadata only), so a missing or mistyped column fails the job instead of
+    reading as null; ``every_file`` checks all files and names the bad one.  The
+    rows come from a single scan, unless files store a column in different
+    accepted types: then from one scan for each way of storing them.
     """
     if not validate:
         return scan_parquet(spark, *paths, schema=RAW_SCHEMA)
+    if every_file:
+        alike: dict[str, tuple[T.StructType, str, list[str]]] = {}
+        for path in paths:
+            for file, schema in file_schemas(spark, path).items():
+                check_schema(schema, RAW_SCHEMA, where=file)
+                stored_as = T.StructType([schema[name] for name in RAW_SCHEMA.names])
+                alike.setdefault(f"{stored_as.simpleString()} {path}", (stored_as, path, []))[2].append(file)
+        if len({kind.simpleString() for kind, *_ in alike.values()}) > 1:
+            scans = [conform_schema(spark.read.option("basePath", path).schema(kind).parquet(*files), RAW_SCHEMA)
+                     for kind, path, files in alike.values()]
+            return union_batches(scans)
     stored = spark.read.parquet(*paths)
     if len(paths) == 1:
         check_schema(stored.schema, RAW_SCHEMA, where=paths[0])

@@ -30,6 +30,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     e = e.checkpoint()
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct().checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("score"))
     small = n <= BROADCAST_MAX_ROWS
     tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     scores = nodes.select("node", F.lit(1.0 / n).alias("score")).cache()

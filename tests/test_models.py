@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import hourly, inputs, models
+from meterflow.plans.graph import flow_rank
 
 
 def test_tip_model_beats_training_mean(spark, medium):
@@ -37,6 +38,17 @@ def test_card_classifier_learns_the_fare_limit(planted):
     assert models.card_classifier(planted).first().auc > 0.95
 
 
+def test_card_classifier_with_one_kind_of_payment(planted):
+    february = F.col("dropoff_ts") >= F.lit("2022-02-01").cast("timestamp_ntz")
+    assert tuple(models.card_classifier(planted.withColumn("payment_type", F.lit(1))).first()) == (256, None)
+    assert tuple(models.card_classifier(planted.where(~february)).first()) == (0, None)
+    assert tuple(models.card_classifier(planted.where(february | (F.col("payment_type") == 2))).first()) == (256, 0.5)
+
+
+def test_zone_rank_without_trips(planted):
+    assert flow_rank(planted.limit(0)).collect() == []
+
+
 def test_every_hour_gets_a_cluster(spark, small):
     clusters = models.hourly_profile_clusters(spark, small)
     hours = hourly.hourly_tip_stats(spark, small)

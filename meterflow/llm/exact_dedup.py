@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.joins import broadcast_if_small
+from meterflow.session import stored
+
 
 def normalised(text: Column) -> Column:
     """The text with every run of ASCII white space as one space; null becomes empty."""
@@ -51,6 +54,29 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, without copies of another row's text.
+
+    The row with the smallest id stays.  A dropped row is known by its id and its text,
+    so another text under the same id is safe.  Of rows that repeat both, one stays.
+    """
+    marks = stored(mark_copies(docs, id_col, text_col).filter("group_size > 1").select(
+        F.col(id_col).alias("__id"), "kept", F.unhex("text_sha256").alias("digest")), "copies")
+
+    def among(some: DataFrame, how: str, rows: DataFrame) -> DataFrame:
+        # The digests of an id are a list, so that a text is only hashed where its id is in question.
+        listed = broadcast_if_small(stored(some.groupBy("__id").agg(F.collect_set("digest").alias("__digests")), "copied-ids"))
+        same = F.array_contains("__digests", F.unhex(F.sha2(normalised(F.col(text_col)), 256)))
+        return rows.join(listed, F.col(id_col).eqNullSafe(F.col("__id")) & same, how)
+
+    rest = among(marks.filter("not kept"), "left_anti", docs)
+    again = marks.filter("kept").groupBy("__id", "digest").count().filter("count > 1")
+    if again.isEmpty():
+        return rest
+    repeated = among(again, "left_semi", rest).withColumn("__norm", normalised(F.col(text_col))).dropDuplicates([id_col, "__norm"])
+    return among(again, "left_anti", rest).unionByName(repeated.drop("__norm"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stands for it."""
     return mark_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.text_blocks import TextBlock, map_text, mix, slices
+from meterflow.operators.joins import broadcast_if_small
 from meterflow.session import stored
 
 SLOTS = 1 << 18
@@ -59,8 +60,8 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
 def profiles(docs: DataFrame, percent: int) -> DataFrame:
     """(id, node, n, lead): a signature of the row's shingle set, its size, and its leading shingles.
 
-    Rows with equal sets share a node; only the first of them in a block of rows
-    carries the leading shingles.
+    Rows with equal sets share a node; only the first of them with an id in a block
+    of rows carries the leading shingles.
     """
     levels = frequency_levels(docs)
 
@@ -74,7 +75,8 @@ def profiles(docs: DataFrame, percent: int) -> DataFrame:
                 cuts = np.concatenate(([0], np.cumsum(n)))
                 lead = n - -(-percent * n // 100) + (n > 0)
                 again = np.ones(len(n), dtype=bool)
-                again[np.unique(node, return_index=True)[1]] = False
+                named = np.flatnonzero(piece.column(0).is_valid().to_numpy(zero_copy_only=False))
+                again[named[np.unique(node[named], return_index=True)[1]]] = False
                 lead[again] = 0
                 keys = [np.sort(order[a:b])[:k] for a, b, k in zip(cuts[:-1].tolist(), cuts[1:].tolist(), lead.tolist())]
                 ends = np.concatenate(([0], np.cumsum(lead))).astype(np.int32)
@@ -228,6 +230,23 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, with one row left of each group of near copies, that with the smallest id.
+
+    Where ids repeat or are missing, each row is named by its id and its text, so no
+    text goes because of another one under its id.
+    """
+    ids = docs.groupBy(F.col(id_col).alias("id")).count()
+    if ids.filter("count > 1 or id is null").isEmpty():
+        named, key = docs, F.col(id_col)
+    else:
+        key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+        named = docs.select(key.alias(id_col), text_col)
+    groups = near_groups(named, id_col, text_col)
+    dropped = stored(groups.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("__id")).distinct(), "near-copies")
+    return docs.join(broadcast_if_small(dropped), key == F.col("__id"), "left_anti")
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -41,8 +41,8 @@ class Chain:
     emit: np.ndarray
     move: np.ndarray
 
-    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Forward-backward over all sequences at once; scores are those of all words in a row.
+    def states(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(forward, backward, weight) of every word, each scaled per word; scores are those of all words in a row.
 
         Each step handles one word of every sequence that is still running, so the
         Python work grows with the longest text, not with the number of words.
@@ -61,57 +61,72 @@ class Chain:
             at = first[:running[t + 1]] + t
             state = (weight[at + 1] * backward[at + 1]) @ move.T
             backward[at] = state / state.sum(axis=1, keepdims=True)
+        return forward, backward, weight
+
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of each label for each word."""
+        forward, backward, _ = self.states(scores, lengths)
         out = forward * backward
         return out / out.sum(axis=1, keepdims=True)
 
+    def slopes(self, scores: np.ndarray, truth: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope of the log likelihood by each word's scores, and by the transitions: true less expected numbers."""
+        forward, backward, weight = self.states(scores, lengths)
+        p = forward * backward
+        wrong = np.eye(len(self.labels))[truth] - p / p.sum(axis=1, keepdims=True)
+        follows = np.ones(len(truth), bool)
+        follows[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
+        after = np.flatnonzero(follows)
+        before = after - 1
+        # A pair's probability: the way up to the first word, the transition, then the second word and all after it.
+        move = np.exp(self.move - self.move.max())
+        ahead = weight[after] * backward[after]
+        total = np.sum((forward[before] @ move) * ahead, axis=1, keepdims=True)
+        pairs = np.zeros_like(self.move)
+        np.add.at(pairs, (truth[before], truth[after]), 1)
+        return wrong, pairs - (forward[before] / total).T @ ahead * move
+
     def fit(self, features: np.ndarray, truth: np.ndarray, length: int, rounds: int = 12, rate: float = 0.3) -> None:
         """Maximum likelihood by adaptive gradient steps on sequences of equal length."""
-        emitted, moved = np.full(self.emit.shape, 1e-6), np.full(self.move.shape, 1e-6)
-        onehot = np.eye(len(self.labels))[truth]
+        emitted, moved = np.full(self.emit.shape, 1e-6, np.float32), np.full(self.move.shape, 1e-6)
         batch = 64 * length
         for _ in range(rounds):
             for a in range(0, len(truth), batch):
-                f, y = features[a:a + batch], onehot[a:a + batch]
-                scores = self.emit[f].sum(axis=1)
-                p = self.marginals(scores, np.full(len(y) // length, length))
-                wrong = (y - p).repeat(f.shape[1], axis=0)
-                step = np.column_stack([np.bincount(f.ravel(), weights=w, minlength=BUCKETS) for w in wrong.T])
-                emitted += step ** 2
-                self.emit += rate * step / np.sqrt(emitted)
-                follows = np.arange(len(y)) % length > 0
-                before = np.flatnonzero(follows) - 1
-                # Expected label pairs, from the marginals of both neighbours and the current transitions.
-                pair = p[before][:, :, None] * p[before + 1][:, None, :] * np.exp(self.move)
-                pair /= pair.sum(axis=(1, 2), keepdims=True)
-                step = y[before].T @ y[before + 1] - pair.sum(axis=0)
+                f, y = features[a:a + batch], truth[a:a + batch]
+                wrong, step = self.slopes(self.emit[f].sum(axis=1), y, np.full(len(y) // length, length))
+                # Only the weights of features that occur in the batch change.
+                order = np.argsort(f.ravel(), kind="stable")
+                used, starts = np.unique(f.ravel()[order], return_index=True)
+                slope = np.add.reduceat(wrong[order // f.shape[1]], starts)
+                emitted[used] += slope ** 2
+                self.emit[used] += rate * slope / np.sqrt(emitted[used])
                 moved += step ** 2
                 self.move += rate * step / np.sqrt(moved)
 
 
-def learn_chain(docs: DataFrame, id_col: str, per_language: int, languages: int, length: int = 32) -> Chain:
+def learn_chain(docs: DataFrame, id_col: str, per_language: int, characters: int, length: int = 32) -> Chain:
     """Fit the field on code-switched sequences cut from a bounded sample of labelled texts.
 
-    Up to ``per_language`` documents of each of the ``languages`` most frequent
-    languages give 1,000 characters each, from a place that depends on the id.
+    Every language with a labelled text is learned.  Up to ``per_language`` documents of each
+    give ``characters`` characters each, from a place that depends on the id.
     Stretches of 4 to 16 words alternate between languages, which teaches the
     field how often the language changes and how it shows.
     """
     known = docs.filter(F.col("lang").isNotNull() & ~held_out(F.col(id_col))).select(id_col, F.col("lang").cast("string").alias("lang"))
-    names = [r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()]
     some = Window.partitionBy("lang").orderBy(F.xxhash64(id_col), id_col)
-    chosen = known.filter(F.col("lang").isin(names)).withColumn("place", F.row_number().over(some)).filter(F.col("place") <= per_language)
-    begin = F.pmod(F.xxhash64(id_col), F.greatest(F.length("text") - 1000, F.lit(1))) + 1
+    chosen = known.withColumn("place", F.row_number().over(some)).filter(F.col("place") <= per_language)
+    begin = F.pmod(F.xxhash64(id_col), F.greatest(F.length("text") - characters, F.lit(1))) + 1
     texts = (
         docs.select(id_col, "text").join(F.broadcast(chosen.select(id_col, "lang")), id_col)
-        .select("lang", F.substring("text", begin.cast("int"), F.lit(1000)).alias("text")).orderBy("lang", F.xxhash64("text")).toArrow()
+        .select("lang", F.substring("text", begin.cast("int"), F.lit(characters)).alias("text")).orderBy("lang", F.xxhash64("text")).toArrow()
     )
-    names.sort()
-    chain = Chain(names, np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names))))
+    names = sorted(set(texts.column("lang").to_pylist()))
+    chain = Chain(names, np.zeros((BUCKETS, len(names)), np.float32), np.zeros((len(names), len(names))))
     if not names or not texts.num_rows:
         return chain
     block = TextBlock(pc.utf8_lower(texts.column("text").combine_chunks()))
     features, inverse = word_features(block)
-    label = np.array([names.index(x) for x in texts.column("lang").to_pylist()])[block.word_row]
+    label = np.searchsorted(names, texts.column("lang").to_pylist())[block.word_row]
     rng = np.random.default_rng(7)
     words, left = [], {i: np.flatnonzero(label == i) for i in range(len(names))}
     while left:
@@ -128,14 +143,16 @@ def learn_chain(docs: DataFrame, id_col: str, per_language: int, languages: int,
     return chain
 
 
-def identify(docs: DataFrame, id_col: str = "doc_id", per_language: int = 300, languages: int = 64) -> DataFrame:
+def identify(docs: DataFrame, id_col: str = "doc_id", per_language: int = 300, characters: int = 1000) -> DataFrame:
     """One row per document: its id, held_out, lang_pred and score (the mean probability of that language over the words).
 
     ``docs`` has the id, ``text`` and ``lang``; ``lang`` is used for learning only, outside
-    the held-out quarter.  A null text, or one without a letter, is ``und`` with
+    the held-out quarter, from at most ``per_language`` rows of each language and ``characters``
+    characters of each.  Whole texts are labelled; repeated rows one by one; of equally
+    probable languages the first by name is given.  A null text, or one without a letter, is ``und`` with
     score 0, and so is every text when no language is known.
     """
-    chain = learn_chain(docs, id_col, per_language, languages)
+    chain = learn_chain(docs, id_col, per_language, characters)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.logistic import Logistic, held_out, sigmoid
-from meterflow.llm.quality_rules import base_counts, class_counts
+from meterflow.llm.logistic import held_out, newton_step, newton_sums, sigmoid, summed
+from meterflow.llm.quality_rules import CLASSES, base_counts, class_counts
 from meterflow.llm.text_blocks import TextBlock, map_text, slices
+from meterflow.session import stored
 
 SOURCE_BUCKETS, LANG_BUCKETS = 32, 8
 
@@ -39,88 +40,124 @@ def record_view(block: TextBlock, source: list[str | None], lang: list[str | Non
     return np.column_stack((cells, np.log1p(size), np.log(lines), np.log1p(size / lines)))
 
 
-class CoTrained:
-    """Two views of the same rows, taught by each other's confident guesses, then weighed on labelled rows kept aside."""
-
-    def __init__(self, views: list[np.ndarray], y: np.ndarray, pools: list[np.ndarray], rounds: int = 4, share: float = 0.05):
-        aside = np.arange(len(y)) % 4 == 0
-        if len(set(y[~aside])) < 2 or len(set(y[aside])) < 2:
-            aside[:] = False
-        kept = [v[~aside] for v in views]
-        seen, guess = [np.zeros(len(pools[0]), dtype=bool) for _ in views], [np.zeros(len(pools[0])) for _ in views]
-        rate, models = y[~aside].mean(), []
-        for _ in range(rounds + 1):
-            models = [Logistic(np.concatenate((v, p[s])), np.concatenate((y[~aside], g[s])))
-                      for v, p, s, g in zip(kept, pools, seen, guess)]
-            if not len(pools[0]):
-                break
-            for teacher, pupil in ((0, 1), (1, 0)):
-                score = models[teacher].logit(pools[teacher])
-                score[seen[pupil]] = 0  # guesses stay as they were first taught
-                n = max(1, int(share * len(score)))
-                order = np.argsort(score)
-                # The surest rows of each kind, in the proportion of the labels, if they are sure at all.
-                low, high = order[:max(1, int(n * (1 - rate)))], order[len(score) - max(1, int(n * rate)):]
-                low, high = low[score[low] < -2], high[score[high] > 2]
-                seen[pupil][low], seen[pupil][high] = True, True
-                guess[pupil][low], guess[pupil][high] = 0, 1
-        self.models = models
-        check = aside if aside.any() else np.ones(len(y), dtype=bool)
-        self.blend = Logistic(np.column_stack([m.logit(v[check]) for m, v in zip(models, views)]), y[check])
-
-    def score(self, views: list[np.ndarray]) -> np.ndarray:
-        return sigmoid(self.blend.logit(np.column_stack([m.logit(v) for m, v in zip(self.models, views)])))
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", sample: int = 8_000, pool: int = 16_000,
+TEXT, RECORD = CLASSES + 8, SOURCE_BUCKETS + LANG_BUCKETS + 3
+# Places of the two views in a stored row of features.
+VIEWS = (slice(0, TEXT), slice(TEXT, TEXT + RECORD))
+
+
+def unpack(column: pa.Array, mean: np.ndarray, scale: np.ndarray) -> list[np.ndarray]:
+    """Both views of some stored rows, standardised, each with a column of ones."""
+    x = np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
+    x = (x - mean) / scale
+    return [np.column_stack((x[:, view], np.ones(len(x)))) for view in VIEWS]
+
+
+def co_train(rows: DataFrame, rounds: int, sure: float, trust: float) -> Callable[[pa.Array], np.ndarray] | None:
+    """A function from stored features to scores, learned from ``rows`` (x, y, aside); None without labels of both kinds.
+
+    In each round a view learns from the labels and from the unlabelled rows whose
+    log odds the other view puts beyond ``sure``.  Spark adds up the slopes and curvatures
+    of labels and guesses apart; the driver weighs the guesses of a kind to ``trust``
+    times the labels of that kind at most, so they can't drown them, and solves.
+    Labelled rows kept ``aside`` then teach how to weigh the two views.
+    """
+    size = TEXT + RECORD
+
+    def spread(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float32).reshape(-1, size).astype(float)
+        y = batch.column(1).to_numpy()
+        aside = batch.column(2).to_numpy(zero_copy_only=False)
+        kinds = [np.sum((y == k) & ~aside) for k in (0, 1)]
+        return np.concatenate(([len(x), *kinds], x.sum(axis=0), (x * x).sum(axis=0)))
+
+    totals = summed(rows, spread, 3 + 2 * size)
+    n, *labels = totals[:3].tolist()
+    if not all(labels):
+        return None
+    mean = totals[3:3 + size] / n
+    scale = np.sqrt(np.maximum(totals[3 + size:] / n - mean ** 2, 0)) + 1e-6
+    widths = [TEXT + 1, RECORD + 1]
+    weights = [np.zeros(w) for w in widths]
+    teachers = None
+    for turn in range(rounds + 1):
+        for _ in range(8 if turn == 0 else 3):
+            def slopes(batch: pa.RecordBatch) -> np.ndarray:
+                views = unpack(batch.column(0), mean, scale)
+                y, aside = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+                parts = []
+                for mine, other in ((0, 1), (1, 0)):
+                    guess = views[other] @ teachers[other] if teachers else np.zeros(len(y))
+                    for chosen, truth in ((~aside & (y >= 0), None), ((y < 0) & (guess < -sure), 0), ((y < 0) & (guess > sure), 1)):
+                        slope, curve = newton_sums(views[mine][chosen], y[chosen] if truth is None else truth, weights[mine])
+                        parts += [[chosen.sum()], slope, curve.ravel()]
+                return np.concatenate(parts)
+
+            found, at = summed(rows, slopes, sum(3 * (1 + w + w * w) for w in widths)), 0
+            for mine, w in enumerate(widths):
+                slope, curve = np.zeros(w), np.zeros((w, w))
+                for kind in (None, 0, 1):
+                    count, part = found[at], found[at + 1:at + 1 + w + w * w]
+                    share = 1.0 if kind is None else min(1.0, trust * labels[kind] / max(count, 1))
+                    slope += share * part[:w]
+                    curve += share * part[w:].reshape(w, w)
+                    at += 1 + w + w * w
+                weights[mine] = newton_step(weights[mine], slope, curve, longest=1.0)
+        teachers = list(weights)
+
+    def logits(column: pa.Array) -> np.ndarray:
+        both = [np.clip(v @ w, -30, 30) for v, w in zip(unpack(column, mean, scale), weights)]
+        return np.column_stack((*both, np.ones(len(column))))
+
+    blend = np.array([0.5, 0.5, 0.0])
+    for _ in range(8):
+        def weigh(batch: pa.RecordBatch) -> np.ndarray:
+            chosen = batch.column(2).to_numpy(zero_copy_only=False)
+            slope, curve = newton_sums(logits(batch.column(0))[chosen], batch.column(1).to_numpy()[chosen], blend)
+            return np.concatenate((slope, curve.ravel()))
+
+        found = summed(rows, weigh, 12)
+        blend = newton_step(blend, found[:3], found[3:].reshape(3, 3), longest=1.0)
+    return lambda column: sigmoid(logits(column) @ blend)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", rounds: int = 4, sure: float = 2.0, trust: float = 0.5,
                   threshold: float = 0.5) -> DataFrame:
     """One row per document: its id, held_out, score (0 to 1, higher is better) and kept.
 
     ``docs`` has the id, ``text``, ``source`` and ``lang``; ``labels`` the id and ``quality`` (0/1).
-    The classifiers learn from at most ``sample`` labelled documents outside the
-    held-out quarter and about ``pool`` unlabelled ones, both chosen by a hash of the
-    id; only their features reach the driver.  All whole texts are scored.  Nulls
-    count as empty.  Without labels of both kinds every document scores 1.
+    Each whole text is read once, into a stored row of features.  The classifiers
+    learn from all labelled and all unlabelled documents outside the held-out
+    quarter (see :func:`co_train`).  Nulls count as empty.  Repeated documents are
+    scored one by one; of labels that disagree the lower one counts.  Without labels
+    of both kinds every document scores 1.
     """
     columns = [F.col(id_col), F.col("text"), F.col("source").cast("string"), F.col("lang").cast("string")]
-    known = (
-        labels.filter(F.col("quality").isNotNull() & ~held_out(F.col(id_col)))
-        .select(id_col, F.col("quality").cast("int").alias("y")).dropDuplicates([id_col])
-        .orderBy(F.xxhash64(id_col), id_col).limit(sample)
-    )
-    others = (
-        docs.select(id_col).filter(~held_out(F.col(id_col))).join(labels.select(id_col), id_col, "left_anti")
-        .distinct().orderBy(F.xxhash64(id_col), id_col).limit(pool).withColumn("y", F.lit(-1))
-    )
-
-    def views(piece: pa.RecordBatch) -> list[np.ndarray]:
-        block = TextBlock(piece.column(1))
-        return [text_view(block), record_view(block, piece.column(2).to_pylist(), piece.column(3).to_pylist())]
+    kind = docs.schema[id_col].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                a, b = views(piece)
-                yield pa.RecordBatch.from_arrays([piece.column(4), pa.array(list(a)), pa.array(list(b))], names=["y", "a", "b"])
-
-    sampled = docs.select(*columns).join(F.broadcast(known.union(others)), id_col).select(id_col, "text", "source", "lang", "y")
-    rows = map_text(sampled, measure, "y int, a array<double>, b array<double>").toArrow()
-    y = rows.column("y").to_numpy()
-    both = [np.array(rows.column(c).to_pylist()) for c in ("a", "b")]
-    model = None
-    if {0, 1} <= set(y.tolist()):
-        model = CoTrained([v[y >= 0] for v in both], y[y >= 0], [v[y < 0] for v in both])
-    kind = docs.schema[id_col].dataType.simpleString()
+                block = TextBlock(piece.column(1))
+                record = record_view(block, piece.column(2).to_pylist(), piece.column(3).to_pylist())
+                x = np.column_stack((text_view(block), record)).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array([row.tobytes() for row in x], pa.binary())], names=["id", "x"])
+
+    rows = stored(map_text(docs.select(*columns), measure, f"id {kind}, x binary"), "quality-features")
+    known = labels.filter("quality is not null").groupBy(F.col(id_col).alias("id")).agg(F.min("quality").cast("int").alias("y"))
+    # A quarter of the labelled documents, by a hash of the id, weighs the two views against each other.
+    aside = F.col("y").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(4)) == 0)
+    learning = rows.filter(~held_out(F.col("id"))).join(known, "id", "left").select("x", F.coalesce("y", F.lit(-1)).alias("y"), aside.alias("aside"))
+    model = co_train(stored(learning, "quality-labels"), rounds, sure, trust)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
-                p = model.score(views(piece)) if model else np.ones(piece.num_rows)
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(p)], names=[id_col, "score"])
+            if batch.num_rows:
+                p = model(batch.column(1)) if model else np.ones(batch.num_rows)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p)], names=["id", "score"])
 
     return (
-        map_text(docs.select(*columns), score, f"`{id_col}` {kind}, score double")
-        .select(id_col, held_out(F.col(id_col)).alias("held_out"), "score", (F.col("score") >= threshold).alias("kept"))
+        rows.mapInArrow(score, f"id {kind}, score double")
+        .select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= threshold).alias("kept"))
     )
 
 

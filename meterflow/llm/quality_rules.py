@@ -142,42 +142,57 @@ class References:
         return best[0], best[1]
 
 
-def learn_references(docs: DataFrame, limits: Limits = Limits()) -> References:
+def _counted(block: TextBlock, langs: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per language the characters of each class, and its distinct words with their numbers."""
+    chars, h, out = class_counts(block), block.word_hashes(), {}
+    for lang in np.unique(langs):
+        mine = langs == lang
+        out[str(lang)] = (chars[mine].sum(axis=0), *np.unique(h[mine[block.word_row]], return_counts=True))
+    return out
+
+
+def learn_references(docs: DataFrame, limits: Limits = Limits(), chunk: int = 32 << 20) -> References:
     """Distributions of every language with ``min_reference_words`` words over all documents.
 
-    Each task sends the class counts of its texts and the words that make up at
-    least a thousandth of a language's words in a block of text, so a word's
-    share is at most a thousandth too low.  The driver receives a few dozen
-    figures for each of these languages.
+    Every word is counted in full, so the references are the same however the rows
+    are dealt out.  A task adds up the words of ``chunk`` bytes of text before it sends
+    them.  The driver receives the ``common_words`` most frequent words of each language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list] = {}
+        size = 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, parts in held.items():
+                chars, words, n = zip(*parts)
+                words, place = np.unique(np.concatenate(words), return_inverse=True)
+                n = np.bincount(place, weights=np.concatenate(n), minlength=len(words)).astype(np.int64)
+                keys = np.concatenate((np.arange(CLASSES), [0], words.view(np.int64)))
+                kinds = np.repeat([0, 1, 2], [CLASSES, 1, len(words)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]).take(pa.array(np.zeros(len(keys), np.int32))), pa.array(kinds, pa.int32()), pa.array(keys),
+                     pa.array(np.concatenate((sum(chars), [n.sum()], n)), pa.int64())], names=["lang", "kind", "key", "n"])
+
         for batch in batches:
             for piece in slices(batch):
                 langs = piece.column(1).fill_null("").to_numpy(zero_copy_only=False)
-                block = TextBlock(piece.column(0))
-                chars, h = class_counts(block), block.word_hashes()
-                for lang in np.unique(langs):
-                    mine = langs == lang
-                    words, n = np.unique(h[mine[block.word_row]], return_counts=True)
-                    total, often = n.sum(), n * 1000 >= n.sum()
-                    keys = np.concatenate((np.arange(CLASSES), [0], words[often].view(np.int64)))
-                    kinds = np.repeat([0, 1, 2], [CLASSES, 1, often.sum()])
-                    counts = np.concatenate((chars[mine].sum(axis=0), [total], n[often]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([str(lang)] * len(keys)), pa.array(kinds, pa.int64()), pa.array(keys, pa.int64()),
-                         pa.array(counts, pa.int64())], names=["lang", "kind", "key", "n"])
+                for lang, counts in _counted(TextBlock(piece.column(0)), langs).items():
+                    held.setdefault(lang, []).append(counts)
+                size += piece.column(0).nbytes
+                if size >= chunk:
+                    yield from flush()
+                    held, size = {}, 0
+        yield from flush()
 
     counts = stored(
-        map_text(docs.select("text", F.col("lang").cast("string").alias("lang")), count, "lang string, kind long, key long, n long")
+        map_text(docs.select("text", F.col("lang").cast("string").alias("lang")), count, "lang string, kind int, key long, n long")
         .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "language-counts")
     large = counts.filter((F.col("kind") == 1) & (F.col("n") >= max(1, limits.min_reference_words))).select("lang")
-    best = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
-    found = (
-        counts.join(large, "lang", "left_semi").withColumn("place", F.row_number().over(best))
-        .filter((F.col("kind") < 2) | (F.col("place") <= limits.common_words))
-        .orderBy(F.desc("kind"), "lang", "key").collect()
-    )
+    # On its own, this limit is applied within each task before its words are sent on.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    common = counts.filter("kind = 2").withColumn("place", place).filter(F.col("place") <= limits.common_words).drop("place")
+    found = counts.filter("kind < 2").union(common).join(large, "lang", "left_semi").orderBy(F.desc("kind"), "lang", "key").collect()
     known = {r.lang: r.n for r in found if r.kind == 1}
     vocabulary = np.unique(np.array([r.key for r in found if r.kind == 2], np.int64).view(np.uint64))
     classes, common = {x: np.zeros(CLASSES) for x in known}, {x: [] for x in known}

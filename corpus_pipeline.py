@@ -8,35 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import exact_dedup, jaccard_join, packing, quality_rules, secret_scan
-from meterflow.operators.joins import broadcast_if_small
 from meterflow.session import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among the dropped ones."""
-    return docs.join(broadcast_if_small(stored(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return quality_rules.drop_rejected(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    return _without(docs, exact_dedup.mark_copies(docs).filter("not kept"))
+    """Keep one document of each group of equal texts, the one with the smallest id."""
+    return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, jaccard_join.near_groups(docs).filter("component_id != doc_id"))
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    return jaccard_join.drop_near_copies(docs)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
-    found = secret_scan.find_secrets(docs)
-    text = secret_scan.blank_out(F.col("text"), F.array_sort(F.concat("base", "linked")))
-    changed = F.size("base") + F.size("linked") > 0
+    found = secret_scan.find_secrets(docs, base_as="__base", linked_as="__linked")
+    text = secret_scan.blank_out(F.col("text"), F.array_sort(F.concat("__base", "__linked")))
+    changed = F.size("__base") + F.size("__linked") > 0
     return (
         found.withColumn("text", text)
         .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))

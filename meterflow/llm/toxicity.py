@@ -16,11 +16,14 @@ from meterflow.llm.text_blocks import TextBlock, map_text, slices
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# Bytes of the letter that each byte begins.
+_BYTES = np.ones(256, dtype=np.int64)
+_BYTES[192:224], _BYTES[224:240], _BYTES[240:] = 2, 3, 4
 THRESHOLD = 0.3
 
 
-def learn_lexicon(rows: DataFrame, terms: int = 200, support: int = 4, odds: float = 8.0) -> dict[str, float]:
-    """Words that mark toxic texts, with their log odds, from rows of ``text`` and ``toxic`` (0/1).
+def learn_lexicon(rows: DataFrame, support: int = 4, odds: float = 8.0) -> dict[str, float]:
+    """Every word that marks toxic texts, with its log odds, from a bounded sample of rows of ``text`` and ``toxic`` (0/1).
 
     A word counts once for each different word before it, so that copies of a
     text weigh as much as one.
@@ -36,20 +39,26 @@ def learn_lexicon(rows: DataFrame, terms: int = 200, support: int = 4, odds: flo
         return {}
     score = F.log((F.col("t") + 0.5) / (F.col("c") + 0.5) * (total.c / total.t))
     best = (counts.withColumn("score", score).filter((F.col("t") >= support) & (F.col("score") >= np.log(odds)))
-            .orderBy(F.desc(F.col("score")), "word").limit(terms))
+            .orderBy(F.desc(F.col("score")), "word"))
     return {r.word: r.score for r in best.collect()}
 
 
+def _code(letter: str) -> int:
+    """A letter's UTF-8 bytes as one number."""
+    return int.from_bytes(letter.encode(), "little")
+
+
 @dataclass(frozen=True)
 class Automaton:
     """A table that follows all words of a block at once: the lexicon trie with up to one error.
 
-    ``step[state, byte class]`` is the next state; ``term`` is the matched term of a
-    state or -1, and ``fuzzy`` whether the match needed an edit.
+    ``letters`` are the codes of the letters that occur in terms; ``step[state, place of the
+    letter + 1]`` is the next state, with 0 for any other letter.  ``term`` is the matched
+    term of a state or -1, and ``fuzzy`` whether the match needed an edit.
     """
 
     step: np.ndarray
-    kind: np.ndarray
+    letters: np.ndarray
     term: np.ndarray
     fuzzy: np.ndarray
     longest: int
@@ -58,44 +67,50 @@ class Automaton:
 def build_automaton(terms: list[str], fuzzy_from: int = 5) -> Automaton:
     """Intersect the Levenshtein automata of the terms with their trie.
 
-    A state is the set of trie nodes, each with the errors spent, that the bytes
-    read so far can lead to.  Terms shorter than ``fuzzy_from`` bytes match exactly.
+    A state is the set of trie nodes, each with the errors spent, that the letters
+    read so far can lead to.  One letter may be missing, added or replaced, or two
+    neighbours swapped: then the node names the letter that must still follow.
+    Terms shorter than ``fuzzy_from`` letters match exactly.
     """
     children: list[dict[int, int]] = [{}]
     final: dict[int, int] = {}
     reach = [0]  # longest term below a node
     for i, word in enumerate(terms):
-        raw, node = word.encode(), 0
-        reach[0] = max(reach[0], len(raw))
-        for b in raw:
+        node = 0
+        reach[0] = max(reach[0], len(word))
+        for b in map(_code, word):
             if b not in children[node]:
                 children[node][b] = len(children)
                 children.append({})
                 reach.append(0)
             node = children[node][b]
-            reach[node] = max(reach[node], len(raw))
+            reach[node] = max(reach[node], len(word))
         final[node] = i
     used = sorted({b for c in children for b in c})
-    kind = np.zeros(256, dtype=np.int64)
-    kind[used] = np.arange(1, len(used) + 1)
+    Place = tuple[int, int, int | None]
 
-    def closed(found: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+    def closed(found: set[Place]) -> frozenset[Place]:
         """With skipped letters, and without nodes that are also reached free of errors."""
-        more = {(c, 1) for n, e in found if e == 0 for c in children[n].values()}
-        return frozenset(x for x in found | more if (x[1] == 0 or (x[0], 0) not in found) and (x[1] == 0 or reach[x[0]] >= fuzzy_from))
+        more = {(c, 1, None) for n, e, _ in found if e == 0 for c in children[n].values()}
+        return frozenset(x for x in found | more if x[1] == 0 or ((x[0], 0, None) not in found or x[2]) and reach[x[0]] >= fuzzy_from)
 
-    start = closed({(0, 0)})
+    start = closed({(0, 0, None)})
     index, queue, table = {frozenset(): 0, start: 1}, [start], [[0] * (len(used) + 1)]
     for state in queue:
         row = []
         for b in [-1, *used]:
-            after = set()
-            for n, e in state:
+            after: set[Place] = set()
+            for n, e, needed in state:
+                if needed is not None:
+                    if b == needed:
+                        after.add((n, 1, None))
+                    continue
                 if b in children[n]:
-                    after.add((children[n][b], e))
+                    after.add((children[n][b], e, None))
                 if e == 0:
-                    after.add((n, 1))
-                    after.update((c, 1) for c in children[n].values())
+                    after.add((n, 1, None))
+                    after.update((c, 1, None) for c in children[n].values())
+                    after.update((children[c][b], 1, a) for a, c in children[n].items() if a != b and b in children[c])
             target = closed(after)
             if target not in index:
                 index[target] = len(index)
@@ -104,10 +119,10 @@ def build_automaton(terms: list[str], fuzzy_from: int = 5) -> Automaton:
         table.append(row)
     term, fuzzy = np.full(len(index), -1), np.zeros(len(index), dtype=bool)
     for state, i in index.items():
-        ends = sorted((e, final[n]) for n, e in state if n in final and (e == 0 or len(terms[final[n]].encode()) >= fuzzy_from))
+        ends = sorted((e, final[n]) for n, e, needed in state if needed is None and n in final and (e == 0 or len(terms[final[n]]) >= fuzzy_from))
         if ends:
             fuzzy[i], term[i] = bool(ends[0][0]), ends[0][1]
-    return Automaton(np.array(table), kind, term, fuzzy, max(map(len, (t.encode() for t in terms)), default=0) + 1)
+    return Automaton(np.array(table), np.array(used, np.int64), term, fuzzy, max((len(t.encode()) for t in terms), default=0) + 4)
 
 
 def find_terms(block: TextBlock, automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,12 +138,26 @@ def find_terms(block: TextBlock, automaton: Automaton) -> tuple[np.ndarray, np.n
     ends = np.minimum(ends, np.append(starts[1:], len(inside)))
     short = ends - starts <= automaton.longest
     starts, ends = starts[short], ends[short]
+    place = np.zeros(256, np.int64)
+    plain = automaton.letters[automaton.letters < 128]
+    place[plain] = np.searchsorted(automaton.letters, plain) + 1
     state, live, at = np.ones(len(starts), dtype=np.int64), np.arange(len(starts)), starts.copy()
     while len(live):
-        state[live] = automaton.step[state[live], automaton.kind[block.data[at[live]]]]
-        at[live] += 1
+        here = at[live]
+        first = block.data[here]
+        letter, size = place[first], _BYTES[first]
+        wide = np.flatnonzero(size > 1)
+        if len(wide):
+            code = first[wide].astype(np.int64)
+            for k in range(1, 4):
+                more = size[wide] > k
+                code[more] |= block.data[np.minimum(here[wide[more]] + k, len(block.data) - 1)].astype(np.int64) << 8 * k
+            found = np.searchsorted(automaton.letters, code)
+            letter[wide] = np.where(np.append(automaton.letters, -1)[found] == code, found + 1, 0)
+        state[live] = automaton.step[state[live], letter]
+        at[live] += size
         live = live[(at[live] < ends[live]) & (state[live] > 0)]
-    hit = np.flatnonzero((automaton.term[state] >= 0) & (at == ends))
+    hit = np.flatnonzero((automaton.term[state] >= 0) & (at >= ends))
     return starts[hit], automaton.term[state[hit]], automaton.fuzzy[state[hit]]
 
 
@@ -163,11 +192,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     are learned from at most ``sample`` labelled documents outside the held-out
     quarter, chosen by a hash of the id; whole texts are scored, and nothing but
     the text enters a score.  Null and empty texts get the score of a text without
-    any match.  Without labels of both kinds every score is 0.
+    any match.  Repeated documents are scored one by one; of labels that disagree the
+    higher one counts.  Without labels of both kinds every score is 0.
     """
     chosen = (
-        labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col(id_col))).select(id_col, F.col("toxic").cast("int").alias("toxic"))
-        .dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(sample)
+        labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col(id_col))).groupBy(id_col).agg(F.max("toxic").cast("int").alias("toxic"))
+        .orderBy(F.xxhash64(id_col), id_col).limit(sample)
     )
     learning = docs.select(id_col, "text").join(F.broadcast(chosen), id_col)
     lexicon = learn_lexicon(learning)

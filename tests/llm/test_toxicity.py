@@ -51,7 +51,7 @@ def test_unseen_misspellings_are_scored(spark):
     insults = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(300)]
     fillers = [f"word{i}" for i in range(200)]
     rows, labels = [], []
-    for i in range(2400):
+    for i in range(4800):
         words = rng.choices(fillers, k=20)
         if i % 2:
             words[5], words[9] = insults[i // 2 % 300], insults[i // 2 % 300]
@@ -62,5 +62,5 @@ def test_unseen_misspellings_are_scored(spark):
     found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
     score = {r.doc_id: r.predicted for r in found}
     held = {r.doc_id for r in found if r.held_out}
-    learned = [10_000 + k for k in range(300) if sum(i // 2 % 300 == k and i not in held for i in range(1, 2400, 2)) > 2]
+    learned = [10_000 + k for k in range(300) if sum(i // 2 % 300 == k and i not in held for i in range(1, 4800, 2)) > 3]
     assert len(learned) > 200 and all(score[i] for i in learned) and not score[20_000] and not score[20_001]

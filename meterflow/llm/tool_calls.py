@@ -14,36 +14,57 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUB
          "array": "ARRAY", "object": "OBJECT", "null": "VOID"}
 
 CYCLE = -1
+ENDLESS = 1 << 60
 
 
 def levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level from 1) of calls that refer to other calls of their conversation.
+    """(conv_id, call_id, level) of calls that refer to other calls of their conversation, or are referred to.
 
     A call refers to another by an argument ``"$<call id>"`` and must come after it:
-    calls without references are on level 0, and each round settles those whose
-    references are all settled.  Calls in a cycle, or behind one, get CYCLE.
-    References to unknown calls don't count.
+    its level is the length of the longest chain of references behind it.  Calls in a
+    cycle, or behind one, get CYCLE.  References to unknown calls don't count.
+
+    A row (call, needs, far) says that the call comes at least ``far`` levels after the
+    one it needs, or after the start if it needs none.  Each round replaces every call that waits
+    for at most one other by what that one waits for, so a chain halves with each
+    round and the table never grows.  Only calls that wait for several unsettled ones hold others up.
     """
     key = ["conv_id", "call_id"]
-    ids = calls.select(*key)
-    edges = (
+    refers = (
         calls.filter(F.col("arguments").contains('"$'))
         .select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE)))).alias("needs"))
-        .join(ids.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"])
+        .join(calls.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"], "left_semi")
+        .select(*key, "needs", F.lit(1).cast("long").alias("far"))
     )
-    edges = stored(edges, "call-references")
-    done, level = None, 0
-    while not edges.isEmpty():
-        level += 1
-        waiting = edges.select(*key).distinct()
-        blocked = edges.join(waiting.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi").select(*key).distinct()
-        ready = stored(waiting.join(blocked, key, "left_anti").withColumn("level", F.lit(level)), "call-levels")
-        if ready.isEmpty():  # only cycles are left
-            ready = waiting.withColumn("level", F.lit(CYCLE))
-            return ready if done is None else done.union(ready)
-        done = ready if done is None else done.union(ready)
-        edges = stored(edges.join(ready, key, "left_anti"), "call-references")
-    return done if done is not None else ids.limit(0).withColumn("level", F.lit(0))
+    start = refers.select("conv_id", F.col("needs").alias("call_id"), F.lit(None).cast("string").alias("needs"), F.lit(0).cast("long").alias("far"))
+    rows = stored(refers.union(start.distinct()), "call-references")
+    most = rows.select(*key).distinct().groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0  # a longer chain is a cycle
+    before = None
+    while True:
+        open_rows = rows.filter("needs is not null").agg(F.count(F.lit(1)), F.sum("far")).first()
+        if open_rows[0] == 0 or open_rows == before:  # all settled, or what is left waits in circles
+            break
+        before = open_rows
+        waits = F.col("needs").isNotNull()
+        single = (
+            rows.groupBy(*key).agg(
+                F.count("needs").alias("open"),
+                F.struct(F.max("needs").alias("then"), F.max(F.when(waits, F.col("far"))).alias("more")).alias("link"),
+                F.struct(F.lit(None).cast("string").alias("then"), F.max(F.when(~waits, F.col("far"))).alias("more")).alias("least"))
+            .filter("open < 2").select("conv_id", F.col("call_id").alias("needs"), F.inline(F.array("link", "least")))
+            .filter("more is not null")
+        )
+        moved = rows.join(single, ["conv_id", "needs"], "left").select(
+            *key, F.when(F.col("more").isNull(), F.col("needs")).otherwise(F.col("then")).alias("needs"),
+            (F.col("far") + F.coalesce("more", F.lit(0))).alias("far"))
+        endless = F.coalesce((F.col("needs") == F.col("call_id")) | (F.col("needs").isNotNull() & (F.col("far") > most)), F.lit(False))
+        rows = stored(
+            moved.select(*key, F.when(~endless, F.col("needs")).alias("needs"),
+                         F.when(endless, F.lit(ENDLESS)).otherwise(F.least("far", F.lit(ENDLESS))).alias("far"))
+            .groupBy(*key, "needs").agg(F.max("far").alias("far")), "call-references")
+    level = F.max(F.when(F.col("needs").isNull(), F.col("far")).otherwise(F.lit(ENDLESS)))
+    return rows.groupBy(*key).agg(level.alias("level")).withColumn(
+        "level", F.when(F.col("level") < ENDLESS, F.col("level")).otherwise(F.lit(CYCLE)).cast("int"))
 
 
 def problems(arguments: Column, fields: Column) -> Column:

@@ -1,6 +1,12 @@
 """Tool call linking on made-up calls."""
 
-from meterflow.llm.tool_calls import link_calls
+import random
+
+import pytest
+
+from meterflow.llm.tool_calls import CYCLE, levels, link_calls
+
+CALLS = "conv_id long, call_id string, turn long, name string, arguments string"
 
 
 def test_calls_are_linked_ordered_and_checked(spark):
@@ -28,3 +34,42 @@ def test_results_without_an_id_stay_apart(spark):
                      spark.createDataFrame([], "name string, field string, type string, required boolean")).collect()
     texts = sorted(r.message.split('"result":"')[1][0] for r in got if r.problems == ["no call"])
     assert len(got) == 7 and texts == ["v", "w", "x", "x", "y", "z"] and not any(r.linked for r in got)
+
+
+def longest_chains(needs):
+    """Each call's level by repeated relaxation; a call whose level still rises after as many steps as there are calls waits in a circle."""
+    level = dict.fromkeys(needs, 0)
+    for step in range(2 * len(needs) + 1):
+        for call, others in needs.items():
+            level[call] = max([level[call]] + [level[o] + 1 for o in others if o in needs])
+    return {call: x if x < len(needs) else CYCLE for call, x in level.items()}
+
+
+@pytest.mark.parametrize("backward", [0, 0.02])
+def test_levels_equal_the_longest_chains(spark, backward):
+    rng = random.Random(7)
+    want, calls = {}, []
+    for conv in range(40):  # made-up references: few or many, some to unknown calls, some in circles
+        n = rng.randrange(1, 25)
+        needs = {f"c{i}": {f"c{rng.randrange(max(0, i - 4) - 1, i)}" for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))} for i in range(n)}
+        for call in needs:
+            if rng.random() < backward:
+                needs[call].add(f"c{rng.randrange(n)}")
+        want |= {(conv, call): x for call, x in longest_chains(needs).items()}
+        calls += [(conv, call, 0, "f", str(["$" + o for o in sorted(others)]).replace("'", '"')) for call, others in needs.items()]
+    got = {(r.conv_id, r.call_id): r.level for r in levels(spark.createDataFrame(calls, CALLS)).collect()}
+    assert {call: got.get(call, 0) for call in want} == want and set(got) <= set(want)
+
+
+def test_a_long_chain_and_a_long_circle(spark):
+    chain = [(1, f"c{i}", i, "f", f'["$c{i - 1}"]') for i in range(300)]
+    circle = [(2, f"c{i}", i, "f", f'["$c{(i - 1) % 45}"]') for i in range(45)] + [(2, "behind", 50, "f", '["$c3"]')]
+    got = levels(spark.createDataFrame(chain + circle, CALLS)).collect()
+    assert {r.call_id: r.level for r in got if r.conv_id == 1} == {f"c{i}": i for i in range(300)}
+    assert {r.level for r in got if r.conv_id == 2} == {CYCLE} and len(got) == 346
+
+
+def test_empty_tables(spark):
+    none = spark.createDataFrame([], CALLS)
+    assert link_calls(none, spark.createDataFrame([], "conv_id long, call_id string, content string"),
+                      spark.createDataFrame([], "name string, field string, type string, required boolean")).collect() == []

@@ -8,6 +8,7 @@ maximal runs of anything but ASCII white space (``[^\\x20\\x09-\\x0D]+``).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
+SHORT_BYTES = 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,13 +86,23 @@ class TextBlock:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes in [start, end) for each pair."""
+        """A 64-bit hash of the bytes in [start, end) for each pair.
+
+        Longer spans get a cryptographic digest: sums of powers modulo 2 ** 64 are
+        equal for some long texts of a regular pattern.
+        """
         if self._sums is None:
             powers = _power_table(_BASE, len(self.data) + 1)[:len(self.data)]
             self._sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
             np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers, out=self._sums[1:])
         back = _power_table(_INVERSE, len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * back[starts])
+        h = mix((self._sums[ends] - self._sums[starts]) * back[starts])
+        long = np.flatnonzero(ends - starts > SHORT_BYTES)
+        if len(long):
+            raw = memoryview(np.ascontiguousarray(self.data))
+            pairs = zip(starts[long].tolist(), ends[long].tolist())
+            h[long] = np.frombuffer(b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in pairs), np.uint64)
+        return h
 
     def word_hashes(self) -> np.ndarray:
         return self.spans(self.starts, self.ends)

@@ -85,6 +85,13 @@ def file_schemas(spark: SparkSession, path: str, at_once: int = 16) -> dict[str,
         return dict(zip(files, pool.map(lambda f: spark.read.option("basePath", path).parquet(f).schema, files)))
 
 
+def check_trip_files(spark: SparkSession, folder: str) -> None:
+    """Raise ``SchemaMismatch`` naming the first raw trip file in ``folder`` with a missing or mistyped column; no files are fine."""
+    if spark.read.schema(RAW_SCHEMA).parquet(folder).inputFiles():
+        for file, schema in file_schemas(spark, folder).items():
+            check_schema(schema, RAW_SCHEMA, where=file)
+
+
 def read_raw_trips(spark: SparkSession, *paths: str, validate: bool = True, every_file: bool = False) -> DataFrame:
     """Raw trip rows of all ``paths`` with the declared twenty-column schema.
 

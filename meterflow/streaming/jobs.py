@@ -18,6 +18,7 @@ from meterflow.operators.joins import lookup_zone
 from meterflow.operators.ranking import sort_report, top_k_per_group
 from meterflow.schema import CARD, RAW_COLUMNS, RAW_SCHEMA
 from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_table
+from meterflow.sources.scan import check_trip_files
 from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable
 
 
@@ -49,7 +50,13 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "ap
 def run_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
                available_now: bool = True,
                files_per_batch: int | None = None) -> StreamingQuery:
-    """Append the clean rows of each new file to the clean table, partitioned by drop-off month."""
+    """Append the clean rows of each new file to the clean table, partitioned by drop-off month.
+
+    The schema of every file in ``landing`` is checked before the query starts, so a file
+    without a column stops the job instead of losing its rows as incomplete.
+    Files that land while the query runs are checked at the next start.
+    """
+    check_trip_files(spark, landing)
     clean = clean_rows(read_trip_stream(spark, landing, files_per_batch)).withColumn(PARTITION_COLUMN, month_bucket("dropoff_ts"))
     q = _writer(clean, checkpoint, available_now).format("parquet").partitionBy(PARTITION_COLUMN).start(out)
     return _finish(q, available_now)

@@ -1,12 +1,15 @@
 """Streaming jobs on made-up monthly files: results equal the batch queries and a
 restart processes only new files."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from meterflow.plans import daily, hourly, monthly
 from meterflow.sources.ingest import clean_rows
+from meterflow.sources.scan import SchemaMismatch
 from meterflow.streaming import jobs
 from tests.builders import HAND_CASE, raw_rows, synthetic_zones
 
@@ -40,6 +43,17 @@ def test_stream_ingest_equals_batch_and_restarts(spark, scratch):
     assert got == expected and len(got) == 9
 
 
+def test_stream_ingest_names_a_file_without_a_column(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    jobs.run_ingest(spark, landing, out, ckpt)  # nothing has landed yet
+    _land(spark, landing, DEC, "2021-12")
+    raw_rows(spark, JAN, file_month="2022-01").drop("tip_amount").repartition(1).write.mode("append").partitionBy("file_month").parquet(landing)
+    with pytest.raises(SchemaMismatch, match="file_month=2022-01.*missing column tip_amount"):
+        jobs.run_ingest(spark, landing, out, ckpt)
+    assert not os.path.exists(f"{out}/_spark_metadata/0")
+
+
 def test_stream_monthly_ratio_updates_late_months(spark, scratch):
     out = _run_in_steps(spark, scratch, lambda l, o, c: jobs.run_monthly_tip_ratio(spark, l, o, c))
     got = [tuple(r) for r in jobs.read_monthly_tip_ratio(spark, out).collect()]

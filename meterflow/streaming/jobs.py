@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.time import day_bucket, duration_seconds, hour_bucket, month_bucket, ntz_literal, utc_wall_clock
@@ -21,6 +22,9 @@ from meterflow.sources.ingest import PARTITION_COLUMN, clean_rows, read_clean_ta
 from meterflow.sources.scan import check_trip_files
 from meterflow.streaming.tables import BATCH_COLUMN, ReplacingTable
 
+# The table of rows that a deduplicating stream has seen.
+SEEN_SCHEMA = T.StructType([*RAW_SCHEMA, T.StructField(BATCH_COLUMN, T.LongType())])
+
 
 def read_trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """New raw trip files in ``landing`` as a stream, oldest file first, with the declared schema.
@@ -164,22 +168,30 @@ def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str,
                files_per_batch: int | None = None) -> StreamingQuery:
     """Each distinct raw row once across all files and restarts.
 
-    The streaming state holds every row seen with the times of its first and last
-    micro-batch; a row is new when the two are equal.  Copies combine inside each
-    task before the shuffle, however many there are.  A micro-batch goes to
-    ``<out>/batch=<id>``; one that is repeated after a failure has the same time and
-    replaces its own folder, so no row is emitted twice.
+    The rows seen are kept in the checkpoint folder, as a table with a part per
+    micro-batch.  A micro-batch is compared only with seen rows whose ``file_month``
+    lies in its own range, as others can't be equal, so its cost doesn't grow with
+    the months already read.  Copies combine inside each task before the shuffle,
+    however many there are.  New rows join the table and go to ``<out>/batch=<id>``;
+    a micro-batch that is repeated after a failure leaves its own part aside and
+    replaces both folders, so no row is emitted twice.
     """
-    rows = read_trip_stream(spark, landing, files_per_batch).withColumn("_seen", F.current_timestamp())
-    fresh = (
-        rows.groupBy(*RAW_COLUMNS).agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-        .where("_first = _last").select(*RAW_COLUMNS)
-    )
+    seen = f"{checkpoint.rstrip('/')}/seen"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-
-    q = _writer(fresh, checkpoint, available_now, "update").foreachBatch(publish).start()
+        session = batch.sparkSession
+        rows = batch.withColumn("_seen", F.lit(False))
+        if batch_id > 0:
+            first, last = batch.agg(F.min("file_month"), F.max("file_month")).first()
+            earlier = session.read.schema(SEEN_SCHEMA).parquet(seen).where(
+                (F.col(BATCH_COLUMN) < batch_id) & (F.col("file_month").isNull() | F.col("file_month").between(first, last)))
+            rows = rows.unionByName(earlier.select(*RAW_COLUMNS, F.lit(True).alias("_seen")))
+        fresh = rows.groupBy(*RAW_COLUMNS).agg(F.max("_seen").alias("_seen")).where("not _seen").select(*RAW_COLUMNS)
+        part = f"{BATCH_COLUMN}={batch_id}"
+        fresh.write.mode("overwrite").parquet(f"{seen}/{part}")
+        session.read.schema(RAW_SCHEMA).parquet(f"{seen}/{part}").write.mode("overwrite").parquet(f"{out.rstrip('/')}/{part}")
+
+    q = _writer(read_trip_stream(spark, landing, files_per_batch), checkpoint, available_now).foreachBatch(publish).start()
     return _finish(q, available_now)
 
 

@@ -117,6 +117,41 @@ def test_stream_dedupe_restarts_after_a_failed_first_write(spark, scratch, monke
     assert jobs.read_deduped(spark, out).count() == 4
 
 
+def test_stream_dedupe_reads_only_seen_rows_of_the_months_that_arrive(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, DEC, "2021-12")
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    # Equal but for the month of the file, then a repeat of the first file beside a row without a value.
+    _land(spark, landing, DEC, "2022-01")
+    query = jobs.run_dedupe(spark, landing, out, ckpt)
+    assert jobs.read_deduped(spark, out).count() == 8
+    assert not query.lastProgress["stateOperators"]  # no state that every micro-batch loads and writes as a whole
+    _land(spark, landing, DEC + [(*DEC[0][:9], None)], "2021-12")
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    assert jobs.read_deduped(spark, out).count() == 9
+
+
+def test_stream_dedupe_repeats_a_batch_whose_rows_were_kept_but_not_published(spark, scratch, monkeypatch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, DEC[:2], "2021-12")
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    _land(spark, landing, DEC, "2021-12")
+    write = DataFrameWriter.parquet
+
+    def fail(self, path, *args, **kwargs):
+        if path.startswith(out):
+            raise OSError("made-up failure while writing")
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", fail)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_dedupe(spark, landing, out, ckpt)
+    jobs.run_dedupe(spark, landing, out, ckpt)
+    assert jobs.read_deduped(spark, out).count() == 4
+
+
 def test_stream_late_rows(spark, scratch):
     out = _run_in_steps(spark, scratch, lambda l, o, c: jobs.run_late_rows(spark, l, o, c))
     rows = spark.read.parquet(out).collect()

@@ -59,13 +59,15 @@ class WordEncoder:
             if word not in self.special:
                 closed = word.endswith(end) and word != end
                 ranks[bytes(letters[c] for c in (word[:-len(end)] if closed else word)) + _END * closed] = i
-        self.merge = tiktoken.Encoding(path, pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.merge = tiktoken.Encoding(path, pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.split = regex.compile(WORD_SPLIT)
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[int, bytes] = {}
         self.keep = keep
 
     def encode(self, text: str) -> list[int]:
+        if text.isascii() and text.isalpha():  # most words: one piece, nothing to normalise or split
+            return self.merge(text.lower().encode() + _END)
         ids: list[int] = []
         for part in self.apart.split(text) if "<|" in text else [text]:
             if part in self.special:
